@@ -27,6 +27,17 @@ def rows_of(df: DataFrame, structs: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*structs)))
 
 
+def merge_single_rows(*frames: DataFrame) -> DataFrame:
+    """Fold single-row aggregates with disjoint columns into one row, without a join."""
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame, allowMissingColumns=True)
+    columns = []
+    for frame in frames:
+        columns += [c for c in frame.columns if c not in columns]
+    return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
 def rank_over(order: list[Column], partition: list[str] | None = None) -> Column:
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
     return F.row_number().over(w.orderBy(*order)).cast("int")

@@ -34,3 +34,23 @@ def materialize(spark: SparkSession, name: str, inputs: list[str],
             # Another job published the same table first; drop our copy.
             delete_own_path(spark, staging)
     return spark.read.parquet(path)
+
+
+def fit_or_load(spark: SparkSession, name: str, inputs: list[str], fit: Callable[[], object]):
+    """A small fitted result (JSON-serializable) stored once per input version.
+
+    Used for model-sized results such as cluster centres, so every job that
+    reads them in one deployment sees the same fit.
+    """
+    import json
+
+    path = store_path(spark, "fits", name, inputs)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return json.loads(spark.read.text(path).first()["value"])
+    value = fit()
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.text(staging)
+    if not rename_path(spark, staging, path):
+        delete_own_path(spark, staging)
+        return json.loads(spark.read.text(path).first()["value"])
+    return value
