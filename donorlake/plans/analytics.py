@@ -142,8 +142,7 @@ def peer_clusters(spark, data_dir):
 
 def similar_donors(spark, data_dir):
     cands = candidates(spark, data_dir)
-    factors = peers.peer_match_rates(cands, cands).select("candidate_id", "common_factors")
-    return peers.similar_donors(cands, cands, peer_centres(spark, data_dir), factors)
+    return peers.similar_donors(cands, cands, peer_centres(spark, data_dir))
 
 
 def grouped_candidates(spark, data_dir):

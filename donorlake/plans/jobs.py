@@ -206,3 +206,8 @@ def eligibility_stats(spark, data_dir):
         F.struct(F.lit("impact").alias("section"), F.lit(f).alias("item"), null_d.alias("value"),
                  F.col(f).alias("label"), null_i.alias("rank")) for f in fields])))
     return dist.unionByName(top).unionByName(impact)
+
+
+def validate_screening_requests(spark, data_dir):
+    from donorlake.operators.requests import validate_requests
+    return validate_requests(read_table(spark, data_dir, "screening_requests"))
