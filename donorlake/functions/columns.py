@@ -39,6 +39,9 @@ def as_int(cond: Column) -> Column:
 
 
 def as_of_lit(as_of) -> Column:
+    """The reference date as a column: a date, ISO text, or a per-row date column."""
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return F.lit(as_of).cast("date")

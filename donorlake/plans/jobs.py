@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlake.functions.rules import GATE_ORDER
-from donorlake.operators import clean, eligibility, reports
+from donorlake.operators import clean, eligibility, reports, requests
 from donorlake.plans.store import materialize
 from donorlake.schema import DEFAULT_AS_OF
 from donorlake.sources.tables import read_table, table_path
@@ -209,5 +209,4 @@ def eligibility_stats(spark, data_dir):
 
 
 def validate_screening_requests(spark, data_dir):
-    from donorlake.operators.requests import validate_requests
-    return validate_requests(read_table(spark, data_dir, "screening_requests"))
+    return requests.validate_requests(read_table(spark, data_dir, "screening_requests"))

@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each statement runs over the input tables registered as views under their
+table names and returns the same rows as the query's job.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
