@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from donorlake.operators.clean import CLEAN_CANDIDATES_CTE
 from donorlake.functions.rules import RULES, RULES_BY_SEVERITY, PERMANENT_GATES, TEMPORARY_GATES, GATE_ORDER
+from donorlake.operators.requests import RANGES, REQUIRED_FIELDS
 from donorlake.operators.text import STOP_WORDS
 from donorlake.schema import FEATURE_FLAGS, TOTAL_FLAGS, FEMALE_FLAGS, CLEAN_CANDIDATE_COLUMNS
 W = f"WITH {CLEAN_CANDIDATES_CTE}"
@@ -162,3 +163,21 @@ HEMOGLOBIN_QUARTILE_BINS_SQL = f"""{W}, l AS (SELECT hemoglobin_level AS v FROM
   e AS (SELECT min(v) e0, quantile_cont(v, 0.25) e1, quantile_cont(v, 0.5) e2, quantile_cont(v, 0.75) e3, max(v) e4 FROM l)
   SELECT candidate_id, hemoglobin_level, CASE WHEN hemoglobin_level >= e0 AND hemoglobin_level <= e1 THEN 'Q1' WHEN hemoglobin_level > e1 AND hemoglobin_level <= e2 THEN 'Q2'
    WHEN hemoglobin_level > e2 AND hemoglobin_level <= e3 THEN 'Q3' WHEN hemoglobin_level > e3 AND hemoglobin_level <= e4 THEN 'Q4' ELSE 'Q2' END AS hemoglobin_bin FROM clean_candidates, e"""
+
+# Request validation, written against DuckDB's JSON functions.
+def _field(name):
+    if name == "Taux_dhemoglobine":
+        return "coalesce(json_extract_string(body, '$.Taux_dhemoglobine'), json_extract_string(body, '$.hemoglobin_level'))"
+    return f"json_extract_string(body, '$.{name}')"
+num = {n: f"(CASE WHEN isfinite(TRY_CAST({_field(n)} AS DOUBLE)) THEN TRY_CAST({_field(n)} AS DOUBLE) END)" for n, _, _ in RANGES}
+ok = {n: f"({num[n]} IS NOT NULL)" for n in num}
+ok["Age"] = f"({num['Age']} IS NOT NULL AND {num['Age']} = floor({num['Age']}))"
+codes = [f"CASE WHEN {_field(n)} IS NULL THEN 'missing:{n}' END" for n in REQUIRED_FIELDS]
+codes += [f"CASE WHEN {_field(n)} IS NOT NULL AND NOT {ok[n]} THEN 'type:{n}' END" for n, _, _ in RANGES]
+codes += [f"CASE WHEN {ok[n]} AND NOT ({num[n]} BETWEEN {lo} AND {hi}) THEN 'range:{n}' END" for n, lo, hi in RANGES]
+d = _field("Si_oui_preciser_la_date_du_dernier_don")
+codes.append(f"CASE WHEN {_field('A_t_il_elle_deja_donne_le_sang')} IS NOT DISTINCT FROM 'Oui' AND NOT coalesce(regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({d}, '%Y-%m-%d') IS NOT NULL, false) THEN 'last_donation_date' END")
+VALIDATE_SCREENING_REQUESTS_SQL = f"""WITH r AS (SELECT DISTINCT request_id, body FROM screening_requests),
+  o AS (SELECT request_id, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj, CASE WHEN json_valid(body) THEN body END AS body FROM r),
+  e AS (SELECT request_id, CASE WHEN NOT obj THEN ['invalid_json'] ELSE list_filter([{", ".join(codes)}], lambda x: x IS NOT NULL) END AS errors FROM o)
+  SELECT request_id, len(errors) = 0 AS valid, errors FROM e"""

@@ -25,13 +25,19 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return store_path(spark, "models", "eligibility", [table_path(data_dir, t) for t in MODEL_INPUTS])
 
 
+# Models already loaded in this process, by stored path.
+_LOADED: dict[str, ml.EligibilityModel] = {}
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> ml.EligibilityModel:
     """The stored model for these inputs; trained and saved on first use."""
     path = model_path(spark, data_dir)
-    if not ml.EligibilityModel.exists(spark, path):
-        model, _ = ml.train(grouped(spark, data_dir), DEFAULT_AS_OF)
-        model.save(spark, path)
-    return ml.EligibilityModel.load(spark, path)
+    if path not in _LOADED:
+        if not ml.EligibilityModel.exists(spark, path):
+            model, _ = ml.train(grouped(spark, data_dir), DEFAULT_AS_OF)
+            model.save(spark, path)
+        _LOADED[path] = ml.EligibilityModel.load(spark, path)
+    return _LOADED[path]
 
 
 def train_eligibility_model(spark, data_dir):

@@ -64,6 +64,7 @@ CASES = {
     "word_frequencies": (analytics.word_frequencies, screening_sql.WORD_FREQUENCIES_SQL),
     "peer_match_rates": (analytics.peer_match_rates, screening_sql.PEER_MATCH_RATES_SQL),
     "hemoglobin_quartile_bins": (models.hemoglobin_quartile_bins, screening_sql.HEMOGLOBIN_QUARTILE_BINS_SQL),
+    "validate_screening_requests": (jobs.validate_screening_requests, screening_sql.VALIDATE_SCREENING_REQUESTS_SQL),
 }
 
 
@@ -78,7 +79,8 @@ def test_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["ingest_screening_forms", "ingest_donation_records", "rule_verdict",
                                   "ineligibility_reasons", "screening_features", "value_counts",
                                   "eligibility_timeline", "channel_conversion", "peer_match_rates",
-                                  "retention_cohorts", "distinct_values", "box_stats"])
+                                  "retention_cohorts", "distinct_values", "box_stats",
+                                  "validate_screening_requests"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert sorted_rows(job(spark, odd_dir).collect()) == sorted_rows(duckdb_rows(odd_dir, sql))
