@@ -120,9 +120,10 @@ def district_counts(cohort: DataFrame) -> DataFrame:
 def top_neighborhoods(cohort: DataFrame, district: str | None = None, k: int = 20) -> DataFrame:
     rows = cohort if district is None else cohort.where(F.col("residence_district") == F.lit(district))
     counts = rows.where(F.col("residence_neighborhood").isNotNull()).groupBy("residence_neighborhood").count()
-    ranked = counts.select("residence_neighborhood", "count", rank_over(
-        [F.col("count").desc(), F.col("residence_neighborhood").asc()]).alias("rank"))
-    return ranked.where(F.col("rank") <= k)
+    order = [F.col("count").desc(), F.col("residence_neighborhood").asc()]
+    # A per-partition top-k merge, then ranks over the k rows only.
+    top = counts.orderBy(*order).limit(k)
+    return top.select("residence_neighborhood", "count", rank_over(order).alias("rank"))
 
 
 # --- reason flags and conditions -------------------------------------------------------

@@ -184,5 +184,6 @@ def dominant_segment(spark, data_dir):
 
 def ideal_donor_profile(spark, data_dir):
     assigned, _ = _segments(spark, data_dir)
-    dominant = segments.dominant_segment(assigned).where(F.col("dominant")).select("cluster_id")
+    # Exactly one segment is marked dominant, so this side is a single row.
+    dominant = F.broadcast(segments.dominant_segment(assigned).where(F.col("dominant")).select("cluster_id"))
     return segments.ideal_donor_profile(assigned.join(dominant, "cluster_id", "left_semi"))
