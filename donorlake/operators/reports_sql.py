@@ -159,3 +159,43 @@ GROUP_PROFESSIONS_SQL = f"""{W}, lk AS (SELECT profession, arg_max(profession_gr
   FROM clean_candidates c LEFT JOIN lk USING (profession)"""
 STANDARDIZE_FEATURES_SQL = f"""{W}, s AS (SELECT avg(age) ma, stddev_pop(age) sa, avg(weight) mw, stddev_pop(weight) sw, avg(hemoglobin_level) mh, stddev_pop(hemoglobin_level) sh FROM clean_candidates)
   SELECT candidate_id, (age - ma) / NULLIF(sa, 0) AS age_z, (weight - mw) / NULLIF(sw, 0) AS weight_z, (hemoglobin_level - mh) / NULLIF(sh, 0) AS hemoglobin_z FROM clean_candidates, s"""
+
+
+# Distribution summaries: histograms, correlations and density curves.
+HISTOGRAMS_SQL = f"""{W}, m AS (
+  SELECT 'hemoglobin_by_gender' AS spec, gender AS grp, hemoglobin_level AS v, 30 AS bins FROM clean_candidates WHERE gender IN ('Homme', 'Femme')
+  UNION ALL SELECT 'weight', 'All', weight, 50 FROM clean_candidates
+  UNION ALL SELECT 'age', 'All', CAST(age AS DOUBLE), 20 FROM clean_candidates
+  UNION ALL SELECT 'age_by_label', eligibility, CAST(age AS DOUBLE), 20 FROM clean_candidates
+  UNION ALL SELECT 'bmi_by_label', eligibility, ({BMI}), 25 FROM clean_candidates),
+  v AS (SELECT * FROM m WHERE v IS NOT NULL AND grp IS NOT NULL),
+  b AS (SELECT spec, min(v) AS lo, max(v) AS hi, CASE WHEN max(v) > min(v) THEN any_value(bins) ELSE 1 END AS nb,
+        (max(v) - min(v)) / any_value(bins) AS width FROM v GROUP BY spec),
+  c AS (SELECT v.spec, v.grp, CASE WHEN width > 0 THEN least(CAST(floor((v.v - lo) / width) AS INTEGER), nb - 1) ELSE 0 END AS bin,
+        count(*) AS n FROM v JOIN b USING (spec) GROUP BY 1, 2, 3),
+  grid AS (SELECT g.spec, g.grp, b.lo, b.hi, b.nb, b.width, CAST(unnest(range(b.nb)) AS INTEGER) AS bin
+           FROM (SELECT DISTINCT spec, grp FROM v) g JOIN b USING (spec))
+  SELECT spec, grp, bin,
+   CASE WHEN width > 0 THEN CASE WHEN bin >= nb THEN hi ELSE lo + bin * width END ELSE lo END AS bin_start,
+   CASE WHEN width > 0 THEN CASE WHEN bin + 1 >= nb THEN hi ELSE lo + (bin + 1) * width END ELSE lo END AS bin_end,
+   coalesce(n, 0) AS count FROM grid LEFT JOIN c USING (spec, grp, bin)"""
+_measures = ["age", "height", "weight", "hemoglobin_level", "is_eligible"]
+kept = " UNION ALL ".join(
+    f"SELECT '{c}' AS var FROM clean_candidates HAVING count(DISTINCT {c}) > 2 AND CAST(count({c}) AS DOUBLE) / count(*) >= 0.5"
+    for c in _measures)
+long = " UNION ALL ".join(f"SELECT candidate_id, '{c}' AS var, CAST({c} AS DOUBLE) AS x FROM clean_candidates" for c in _measures)
+CORRELATION_MATRIX_SQL = f"""{W}, kept AS ({kept} UNION ALL SELECT 'bmi'),
+  m AS ({long} UNION ALL SELECT candidate_id, 'bmi', ({BMI}) FROM clean_candidates),
+  k AS (SELECT m.* FROM m JOIN kept USING (var)),
+  p AS (SELECT a.var AS var_a, b.var AS var_b, regr_count(a.x, b.x) AS n, regr_sxy(a.x, b.x) AS sxy,
+        regr_sxx(a.x, b.x) AS sxx, regr_syy(a.x, b.x) AS syy FROM k a JOIN k b USING (candidate_id) GROUP BY 1, 2)
+  SELECT var_a, var_b, CAST(n AS BIGINT) AS n,
+   CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN CASE WHEN var_a = var_b THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END AS corr FROM p"""
+KDE_CURVES_SQL = f"""{W}, m AS (SELECT 'All' AS grp, hemoglobin_level AS v FROM clean_candidates WHERE hemoglobin_level IS NOT NULL
+   UNION ALL SELECT gender, hemoglobin_level FROM clean_candidates WHERE hemoglobin_level IS NOT NULL AND gender IN ('Homme', 'Femme')),
+  s AS (SELECT grp, count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM m GROUP BY grp
+        HAVING count(*) >= 2 AND stddev_samp(v) > 0 AND max(v) > min(v)),
+  g AS (SELECT grp, n, sd * pow(CAST(n AS DOUBLE), -0.2) AS h, lo, hi, unnest(range(100)) AS i FROM s),
+  x AS (SELECT *, lo + i * (hi - lo) / 99 AS x FROM g)
+  SELECT x.grp, CAST(i AS INTEGER) AS point_index, x.x, sum(exp(-0.5 * ((x.x - m.v) / h) * ((x.x - m.v) / h))) / (n * h * sqrt(2 * pi())) AS density
+  FROM x JOIN m USING (grp) GROUP BY x.grp, i, x.x, n, h"""

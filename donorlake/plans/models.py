@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlake.functions.columns import round_half_even
 from donorlake.functions.rules import reasons_column
 from donorlake.operators import eligibility, model as ml, peers
 from donorlake.operators.segments import group_professions as attach_groups
@@ -64,7 +65,7 @@ def probability_breakdown(spark, data_dir):
     labels = F.array(*[F.lit(c) for c in CLASS_ORDER])
     exploded = scores.select("candidate_id", F.posexplode("probability").alias("i", "p"))
     return exploded.select("candidate_id", labels[F.col("i")].alias("class_label"),
-                           (F.rint(F.col("p") * 1000.0) / 10.0).alias("pct"))
+                           round_half_even(F.col("p") * F.lit(100.0), 1).alias("pct"))
 
 
 def evaluate_eligibility_model(spark, data_dir):
@@ -100,7 +101,7 @@ def screen(rows: DataFrame, population: DataFrame, model: ml.EligibilityModel, c
     with_rates = peers.peer_match_rates(ruled, population, keep=ruled.columns)
     carried = ["_verdict", "_rule_p", "_rules", "_reasons", "age", "gender", "height", "weight",
                "hemoglobin_level", "last_donation_date", "common_factors"]
-    staged = model.score(with_rates, keep=carried)
+    staged = model.score(with_rates, keep=carried, as_of=as_of)
     can_score = (F.col("hemoglobin_level").isNotNull() & F.col("age").isNotNull() & F.col("gender").isNotNull()
                  & F.col("weight").isNotNull())
     prediction = F.coalesce(F.col("_verdict"), F.when(can_score, F.col("model_prediction")))

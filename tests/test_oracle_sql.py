@@ -46,6 +46,9 @@ CASES = {
     "retention_cohorts": (analytics.retention_cohorts, reports_sql.RETENTION_COHORTS_SQL),
     "group_professions": (analytics.group_professions, reports_sql.GROUP_PROFESSIONS_SQL),
     "standardize_features": (analytics.standardize_features, reports_sql.STANDARDIZE_FEATURES_SQL),
+    "histograms": (analytics.histograms, reports_sql.HISTOGRAMS_SQL),
+    "correlation_matrix": (analytics.correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL),
+    "kde_curves": (analytics.kde_curves, reports_sql.KDE_CURVES_SQL),
     "ineligibility_reasons": (jobs.ineligibility_reasons, screening_sql.INELIGIBILITY_REASONS_SQL),
     "rule_verdict": (jobs.rule_verdict, screening_sql.RULE_VERDICT_SQL),
     "district_deferral_summary": (jobs.district_deferral_summary, screening_sql.DISTRICT_DEFERRAL_SUMMARY_SQL),
