@@ -19,8 +19,13 @@ from donorlake.sources.tables import (delete_own_path, fingerprint, path_exists,
                                       rename_path)
 
 
+# Raised whenever the logic behind a stored table, fit or model changes, so a
+# new release never reads what an older one wrote.
+STORE_VERSION = 2
+
+
 def store_path(spark: SparkSession, kind: str, name: str, inputs: list[str]) -> str:
-    return f"{work_dir(spark)}/{kind}/{name}-{fingerprint(spark, inputs)}"
+    return f"{work_dir(spark)}/donorlake-v{STORE_VERSION}/{kind}/{name}-{fingerprint(spark, inputs)}"
 
 
 def materialize(spark: SparkSession, name: str, inputs: list[str],
