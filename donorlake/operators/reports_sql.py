@@ -10,6 +10,8 @@ from __future__ import annotations
 from donorlake.operators.clean import CLEAN_CANDIDATES_CTE, CLEAN_DONATIONS_CTE
 from donorlake.operators.reports import PREVALENCE_EIGHT, PREVALENCE_FOUR, TOP_REASONS
 from donorlake.schema import REASON_FLAGS
+
+# Shared fragments: the clean-candidate common table, the as-of date, BMI and days since donation.
 W = f"WITH {CLEAN_CANDIDATES_CTE}"
 BMI = "CASE WHEN height <> 0 THEN weight / ((height / 100.0) * (height / 100.0)) END"
 

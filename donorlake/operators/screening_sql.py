@@ -8,11 +8,13 @@ under their table names; the as-of date is the jobs' default, 2024-02-01.
 
 from __future__ import annotations
 
+from donorlake.functions.rules import GATE_ORDER, PERMANENT_GATES, RULES, RULES_BY_SEVERITY, TEMPORARY_GATES
 from donorlake.operators.clean import CLEAN_CANDIDATES_CTE
-from donorlake.functions.rules import RULES, RULES_BY_SEVERITY, PERMANENT_GATES, TEMPORARY_GATES, GATE_ORDER
 from donorlake.operators.requests import RANGES, REQUIRED_FIELDS
 from donorlake.operators.text import STOP_WORDS
 from donorlake.schema import FEATURE_FLAGS, TOTAL_FLAGS, FEMALE_FLAGS, CLEAN_CANDIDATE_COLUMNS
+
+# Shared fragments: the clean-candidate common table, the as-of date, BMI and days since donation.
 W = f"WITH {CLEAN_CANDIDATES_CTE}"
 AS_OF = "DATE '2024-02-01'"
 BMI = "(CASE WHEN height <> 0 THEN weight / ((height / 100.0) * (height / 100.0)) END)"
@@ -25,6 +27,7 @@ def pct(a, b):
 
 
 def cond(r, strict):
+    """The firing condition of rule ``r`` over a clean-candidate row."""
     if r.flag:
         c = f"{r.flag} = 'Oui'" if (strict or not r.loose) else f"lower({r.flag}) IN ('oui', 'yes', '1', 'true')"
     elif r.name == "low_hemoglobin":
@@ -37,6 +40,7 @@ def cond(r, strict):
     if r.female_only: c = f"gender = 'Femme' AND ({c})"
     return f"coalesce(({c}), false)"
 def text(r):
+    """The reason text of rule ``r``."""
     if r.name == "low_hemoglobin": return "CASE WHEN gender = 'Femme' THEN 'Hemoglobin below 12.5 g/dL (women)' ELSE 'Hemoglobin below 13.0 g/dL (men)' END"
     if r.name == "recent_donation": return f"'Donated ' || {DAYS} || ' days ago (<90 days)'"
     if r.name == "underweight": return f"'BMI ' || printf('%.1f', {BMI}) || ' (Underweight)'"
@@ -44,9 +48,11 @@ def text(r):
     if r.name == "age_range": return "'Age ' || age || ' outside typical range (18-65)'"
     return f"'{r.reason}'"
 def struct(r):
+    """The (rule, reason, severity, type) entry of rule ``r``."""
     return f"{{'rule': '{r.name}', 'reason': {text(r)}, 'severity': CAST({r.severity} AS INTEGER), 'type': '{r.type}'}}"
 REASONS = "list_filter([" + ", ".join(f"CASE WHEN {cond(r, False)} THEN {struct(r)} END" for r in RULES_BY_SEVERITY) + "], lambda x: x IS NOT NULL)"
 def names(rules):
+    """The names of the firing gate rules, in the given order."""
     return "list_filter([" + ", ".join(f"CASE WHEN {cond(r, True)} THEN '{r.name}' END" for r in rules) + "], lambda x: x IS NOT NULL)"
 INELIGIBILITY_REASONS_SQL = f"{W} SELECT candidate_id, {REASONS} AS reasons FROM clean_candidates"
 RULE_VERDICT_SQL = f"""{W}, g AS (SELECT candidate_id, {names(PERMANENT_GATES)} AS perm, {names(TEMPORARY_GATES)} AS temp FROM clean_candidates)
