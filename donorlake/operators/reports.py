@@ -393,18 +393,23 @@ def dashboard_overview(candidates: DataFrame, raw_donations: DataFrame) -> DataF
 
 
 def district_deferral_summary(verdicts: DataFrame, gate_rules) -> DataFrame:
-    """Per district and verdict: candidates and the leading deferral rule.
+    """Per district and verdict: candidates and the leading deferral rule."""
+    return deferral_summary(verdicts, gate_rules, "residence_district")
+
+
+def deferral_summary(verdicts: DataFrame, gate_rules, key: str) -> DataFrame:
+    """Per ``key`` value and verdict: candidates and the leading deferral rule.
 
     One grouped pass counts, for every gate rule, the candidates whose rule
     list holds it; the leader is the largest count, ties by gate order.
     """
     verdict = F.coalesce(F.col("verdict"), F.lit("Undecided"))
-    counts = verdicts.groupBy("residence_district", verdict.alias("verdict")).agg(
+    counts = verdicts.groupBy(key, verdict.alias("verdict")).agg(
         F.count(F.lit(1)).alias("candidates"),
         *[count_if(F.array_contains(F.col("rules"), r.name)).alias(f"r_{r.name}") for r in gate_rules])
     best = F.greatest(*[F.struct(F.col(f"r_{r.name}").alias("n"), F.lit(-r.gate).alias("g"),
                                  F.lit(r.name).alias("rule")) for r in gate_rules])
     return counts.select(
-        "residence_district", "verdict", "candidates",
+        key, "verdict", "candidates",
         F.when(best["n"] > 0, best["rule"]).alias("leading_rule"),
         F.when(best["n"] > 0, best["n"]).cast("bigint").alias("leading_count"))

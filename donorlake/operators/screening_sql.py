@@ -187,3 +187,17 @@ VALIDATE_SCREENING_REQUESTS_SQL = f"""WITH r AS (SELECT DISTINCT request_id, bod
   o AS (SELECT request_id, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj, CASE WHEN json_valid(body) THEN body END AS body FROM r),
   e AS (SELECT request_id, CASE WHEN NOT obj THEN ['invalid_json'] ELSE list_filter([{", ".join(codes)}], lambda x: x IS NOT NULL) END AS errors FROM o)
   SELECT request_id, len(errors) = 0 AS valid, errors FROM e"""
+
+# Verdicts per form-fill month, the same leading-rule logic as per district.
+SCREENING_DRIFT_SQL = f"""{W}, g AS (SELECT candidate_id, CAST(date_trunc('month', form_fill_date) AS DATE) AS form_month,
+        {names(PERMANENT_GATES)} AS perm, {names(TEMPORARY_GATES)} AS temp FROM clean_candidates),
+  v AS (SELECT form_month, CASE WHEN len(perm) > 0 THEN 'Definitivement Non-eligible' WHEN len(temp) > 0 THEN 'Temporairement Non-eligible' ELSE 'Undecided' END AS verdict,
+        CASE WHEN len(perm) > 0 THEN perm WHEN len(temp) > 0 THEN temp END AS rules FROM g),
+  c AS (SELECT form_month, verdict, count(*) AS candidates FROM v GROUP BY 1, 2),
+  r AS (SELECT form_month, verdict, unnest(rules) AS rule FROM v WHERE rules IS NOT NULL),
+  rc AS (SELECT form_month, verdict, rule, count(*) AS n FROM r GROUP BY 1, 2, 3),
+  gi AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v})" for k, v in gate_idx.items())}) t(rule, gate)),
+  best AS (SELECT form_month, verdict, rule, n, row_number() OVER (PARTITION BY form_month, verdict ORDER BY n DESC, gate) AS k FROM rc JOIN gi USING (rule))
+  SELECT c.form_month, c.verdict, c.candidates, 100 * CAST(c.candidates AS DOUBLE) / sum(c.candidates) OVER (PARTITION BY c.form_month) AS share_pct,
+   b.rule AS leading_rule, b.n AS leading_count
+  FROM c LEFT JOIN (SELECT * FROM best WHERE k = 1) b ON c.form_month IS NOT DISTINCT FROM b.form_month AND c.verdict = b.verdict"""

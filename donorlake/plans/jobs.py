@@ -8,7 +8,7 @@ write under the session's work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorlake.functions.rules import GATE_ORDER
@@ -86,6 +86,22 @@ def district_deferral_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
     return reports.district_deferral_summary(verdicts, GATE_ORDER)
 
 
+def screening_drift(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Per form-fill month: candidates by gate verdict and the leading deferral rule.
+
+    Shows how rule outcomes move over the campaign; forms without a fill date
+    form their own (null) month.
+    """
+    cands = candidates(spark, data_dir)
+    v = eligibility.verdict_columns(as_of)
+    verdicts = cands.select(F.trunc(F.col("form_fill_date"), "month").alias("form_month"),
+                            v["verdict"].alias("verdict"), v["rules"].alias("rules"))
+    summary = reports.deferral_summary(verdicts, GATE_ORDER, "form_month")
+    share = F.col("candidates") * F.lit(100.0) / F.sum("candidates").over(Window.partitionBy("form_month"))
+    return summary.select("form_month", "verdict", "candidates", share.alias("share_pct"), "leading_rule",
+                          "leading_count")
+
+
 # --- reports ------------------------------------------------------------------------------------
 
 def value_counts(spark, data_dir):

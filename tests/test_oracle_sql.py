@@ -52,6 +52,7 @@ CASES = {
     "ineligibility_reasons": (jobs.ineligibility_reasons, screening_sql.INELIGIBILITY_REASONS_SQL),
     "rule_verdict": (jobs.rule_verdict, screening_sql.RULE_VERDICT_SQL),
     "district_deferral_summary": (jobs.district_deferral_summary, screening_sql.DISTRICT_DEFERRAL_SUMMARY_SQL),
+    "screening_drift": (jobs.screening_drift, screening_sql.SCREENING_DRIFT_SQL),
     "screening_features": (jobs.screening_features, screening_sql.SCREENING_FEATURES_SQL),
     "screening_warnings": (jobs.screening_warnings, screening_sql.SCREENING_WARNINGS_SQL),
     "donor_profile": (jobs.donor_profile, screening_sql.DONOR_PROFILE_SQL),
