@@ -187,3 +187,17 @@ def test_partitioning_does_not_change_results(spark, small_dir):
     for fn in (lambda c: eligibility.rule_verdict(c), lambda c: reports.value_counts(
             jobs.donations(spark, small_dir), c), lambda c: reports.age_demographics(c)):
         assert sorted(map(str, fn(one).collect())) == sorted(map(str, fn(many).collect()))
+
+
+def test_label_codes_follow_sorted_order_with_null_last(spark):
+    from donorlake.operators.segments import label_encode
+    # Made-up categories for the test, including a null and an accented value.
+    rows = spark.createDataFrame(
+        [(1, "Universitaire", "Homme", "Marié", "Etudes"), (2, "Aucun", "Femme", None, "Autres"),
+         (3, None, "Homme", "Célibataire", "Etudes"), (4, "Primaire", None, "Marié", "Commerce")],
+        "candidate_id long, education_level string, gender string, marital_status string, profession_group string")
+    got = {r["candidate_id"]: r for r in label_encode(rows).collect()}
+    assert [got[i]["education_code"] for i in (1, 2, 3, 4)] == [2, 0, 3, 1]
+    assert [got[i]["gender_code"] for i in (1, 2, 3, 4)] == [1, 0, 1, 2]
+    assert [got[i]["marital_code"] for i in (1, 2, 3, 4)] == [1, 2, 0, 1]
+    assert [got[i]["profession_group_code"] for i in (1, 2, 3, 4)] == [2, 0, 2, 1]
