@@ -84,7 +84,8 @@ def test_matches_reference_sql(spark, small_dir, name):
                                   "ineligibility_reasons", "screening_features", "value_counts",
                                   "eligibility_timeline", "channel_conversion", "peer_match_rates",
                                   "retention_cohorts", "distinct_values", "box_stats",
-                                  "validate_screening_requests"])
+                                  "validate_screening_requests", "screening_drift", "histograms",
+                                  "kde_curves", "correlation_matrix"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert sorted_rows(job(spark, odd_dir).collect()) == sorted_rows(duckdb_rows(odd_dir, sql))
