@@ -85,3 +85,20 @@ def test_report_scan_reads_only_needed_columns(spark, small_dir):
     schemas = [leaves.apply(i).metadata().get("ReadSchema").get() for i in range(leaves.size())
                if leaves.apply(i).metadata().contains("ReadSchema")]
     assert schemas and all("hemoglobin_level" not in s and "profession" not in s for s in schemas)
+
+
+def test_rebalancing_moves_every_class_toward_the_middle_size(spark, small_dir):
+    out = models.rebalance_training_set(spark, small_dir)
+    labelled = models.grouped(spark, small_dir).where(F.col("eligibility").isNotNull())
+    before = {r["eligibility"]: r["count"] for r in labelled.where(ml.split_unit() < ml.TRAIN_FRACTION)
+              .groupBy("eligibility").count().collect()}
+    after = {r["eligibility"]: r["count"] for r in out.groupBy("eligibility").count().collect()}
+    target = sorted(before.values())[len(before) // 2]
+    for label, n in before.items():
+        if n > target:
+            assert after[label] < n
+        elif n < target:
+            assert n <= after[label] <= 2 * target
+    real = out.where(~F.col("synthetic")).groupBy("eligibility").agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
+    fake = out.where(F.col("synthetic")).join(real, "eligibility")
+    assert fake.where((F.col("age") < F.col("lo") - 1e-9) | (F.col("age") > F.col("hi") + 1e-9)).count() == 0
