@@ -33,48 +33,59 @@ def donations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written clean candidate table: one row per form id, canonical labels."""
     return candidates(spark, data_dir).select(*clean.CLEAN_CANDIDATE_COLUMNS)
 
 
 def ingest_donation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written clean donation table: parsed times, filled ages, Rh, Kell, age group."""
     return donations(spark, data_dir).select(*clean.DONATION_COLUMNS)
 
 
 # --- per-candidate screening ------------------------------------------------------------------
 
 def screening_features(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Model features of every clean candidate: answer flags, BMI, markers, recency, risk."""
     return eligibility.screening_features(candidates(spark, data_dir), as_of)
 
 
 def menstrual_flag(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Days since the last period and the recent-period answer for women."""
     return eligibility.menstrual_flag(candidates(spark, data_dir), as_of)
 
 
 def screening_warnings(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Intake-form warnings per candidate, in display order."""
     return eligibility.screening_warnings(candidates(spark, data_dir), as_of)
 
 
 def ineligibility_reasons(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Every firing screening rule per candidate, most severe first."""
     return eligibility.ineligibility_reasons(candidates(spark, data_dir), as_of)
 
 
 def rule_verdict(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Verdict, fixed probabilities and deciding rules from the gating rules alone."""
     return eligibility.rule_verdict(candidates(spark, data_dir), as_of)
 
 
 def donor_profile(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Age, health and donation-history profile labels per candidate."""
     return eligibility.donor_profile(candidates(spark, data_dir), as_of)
 
 
 def eligibility_timeline(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Days to wait and renewed-eligibility dates for non-permanent reasons."""
     return eligibility.eligibility_timeline(candidates(spark, data_dir), as_of)
 
 
 def improvement_tips(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Up to five improvement tips per candidate, one per category."""
     return eligibility.improvement_tips(candidates(spark, data_dir), as_of)
 
 
 def explain_reasons(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """One row per candidate and reason with an explanation and severity band."""
     return eligibility.explain_reasons(ineligibility_reasons(spark, data_dir, as_of))
 
 
@@ -105,90 +116,112 @@ def screening_drift(spark, data_dir, as_of=DEFAULT_AS_OF):
 # --- reports ------------------------------------------------------------------------------------
 
 def value_counts(spark, data_dir):
+    """Counts and shares of the charted donation and candidate categories."""
     return reports.value_counts(donations(spark, data_dir), candidates(spark, data_dir))
 
 
 def daily_donations(spark, data_dir):
+    """Donations per calendar day."""
     return reports.daily_donations(donations(spark, data_dir))
 
 
 def filter_cohort(spark, data_dir, **filters):
+    """The dashboard cohort under inclusive ranges and equality filters."""
     return reports.filter_cohort(candidates(spark, data_dir), **filters)
 
 
 def filter_bounds(spark, data_dir):
+    """Whole-number age and weight bounds of the cohort filters."""
     return reports.filter_bounds(candidates(spark, data_dir))
 
 
 def district_counts(spark, data_dir, **filters):
+    """Cohort size per residence district, ranked."""
     return reports.district_counts(filter_cohort(spark, data_dir, **filters))
 
 
 def top_neighborhoods(spark, data_dir, district=None, **filters):
+    """The twenty largest neighborhoods of the cohort, optionally in one district."""
     return reports.top_neighborhoods(filter_cohort(spark, data_dir, **filters), district)
 
 
 def rejection_reason_counts(spark, data_dir):
+    """How often each recorded reason flag reads 'Oui' among non-eligible candidates."""
     return reports.rejection_reason_counts(candidates(spark, data_dir))
 
 
 def condition_prevalence(spark, data_dir):
+    """Prevalence of chronic and body-art conditions over all candidates."""
     return reports.condition_prevalence(candidates(spark, data_dir))
 
 
 def top_rejection_reasons(spark, data_dir):
+    """The five most common recorded reasons among non-eligible candidates."""
     return reports.top_rejection_reasons(candidates(spark, data_dir))
 
 
 def eligibility_by_condition(spark, data_dir):
+    """Outcome counts among candidates with each recorded condition."""
     return reports.eligibility_by_condition(candidates(spark, data_dir))
 
 
 def age_demographics(spark, data_dir):
+    """Share and eligible rate of each population age bin."""
     return reports.age_demographics(candidates(spark, data_dir))
 
 
 def gender_demographics(spark, data_dir):
+    """Share and eligible rate of each gender."""
     return reports.gender_demographics(candidates(spark, data_dir))
 
 
 def eligibility_distribution(spark, data_dir):
+    """Share of each outcome among labelled candidates."""
     return reports.eligibility_distribution(candidates(spark, data_dir))
 
 
 def demographics_impact(spark, data_dir):
+    """High- and low-risk age, gender and BMI groups from eligible rates."""
     return reports.demographics_impact(candidates(spark, data_dir))
 
 
 def gender_eligibility_crosstab(spark, data_dir):
+    """Gender by outcome as row percentages."""
     return reports.gender_eligibility_crosstab(candidates(spark, data_dir))
 
 
 def repeat_donation_rate(spark, data_dir):
+    """Share of repeat donors by gender, age bin and district."""
     return reports.repeat_donation_rate(candidates(spark, data_dir))
 
 
 def named_subset_sizes(spark, data_dir):
+    """Sizes of the named candidate populations the reports use."""
     return reports.named_subset_sizes(candidates(spark, data_dir))
 
 
 def candidate_bins(spark, data_dir):
+    """Age bins and BMI category of every candidate."""
     return reports.candidate_bins(candidates(spark, data_dir))
 
 
 def select_profile_columns(spark, data_dir, drop=("candidate_id",), min_fill=0.5):
+    """Which numeric candidate columns are worth profiling."""
     return reports.select_profile_columns(candidates(spark, data_dir), drop, min_fill)
 
 
 def preview_rows(spark, data_dir):
+    """The first five clean candidates by id."""
     return reports.preview_rows(candidates(spark, data_dir))
 
 
 def distinct_values(spark, data_dir):
+    """Distinct values behind the dashboard's filter and form choices."""
     return reports.distinct_values(candidates(spark, data_dir))
 
 
 def dashboard_overview(spark, data_dir):
+    """Headline counts, conversion and donation shares."""
     return reports.dashboard_overview(candidates(spark, data_dir), read_table(spark, data_dir, "donations"))
 
 
@@ -225,4 +258,5 @@ def eligibility_stats(spark, data_dir):
 
 
 def validate_screening_requests(spark, data_dir):
+    """Error codes of every distinct screening request body."""
     return requests.validate_requests(read_table(spark, data_dir, "screening_requests"))

@@ -19,6 +19,7 @@ MODEL_INPUTS = ["screenings", "profession_groups"]
 
 
 def grouped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean candidates with their profession group."""
     return attach_groups(candidates(spark, data_dir), read_table(spark, data_dir, "profession_groups"))
 
 
@@ -55,12 +56,14 @@ def scorable(rows: DataFrame) -> DataFrame:
 
 
 def model_score(spark, data_dir):
+    """Predicted label and class probabilities of every scorable candidate."""
     scored = saved_model(spark, data_dir).score(scorable(grouped(spark, data_dir)))
     return scored.select("candidate_id", F.col("model_prediction").alias("prediction"),
                          F.col("probability_array").alias("probability"))
 
 
 def probability_breakdown(spark, data_dir):
+    """Class probabilities as percentage rows for display."""
     scores = model_score(spark, data_dir)
     labels = F.array(*[F.lit(c) for c in CLASS_ORDER])
     exploded = scores.select("candidate_id", F.posexplode("probability").alias("i", "p"))
@@ -69,18 +72,22 @@ def probability_breakdown(spark, data_dir):
 
 
 def evaluate_eligibility_model(spark, data_dir):
+    """Held-out precision, recall, F1, ROC-AUC and accuracy of the stored model."""
     return ml.evaluate(saved_model(spark, data_dir), ml.held_out(grouped(spark, data_dir)))
 
 
 def feature_attribution(spark, data_dir):
+    """Mean absolute linear contribution of each feature to each class."""
     return ml.feature_attribution(saved_model(spark, data_dir), ml.held_out(grouped(spark, data_dir)))
 
 
 def hemoglobin_edges(spark, data_dir):
+    """Minimum, quartiles and maximum of labelled hemoglobin levels."""
     return ml.hemoglobin_edges(candidates(spark, data_dir))
 
 
 def hemoglobin_quartile_bins(spark, data_dir):
+    """Hemoglobin quartile bin of every candidate."""
     cands = candidates(spark, data_dir)
     edges = ml.edge_values(cands)
     return cands.select("candidate_id", "hemoglobin_level",
@@ -133,6 +140,7 @@ def screen(rows: DataFrame, population: DataFrame, model: ml.EligibilityModel, c
 
 
 def screen_candidates_batch(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The hybrid screen of every clean candidate."""
     rows = grouped(spark, data_dir)
     return screen(rows, candidates(spark, data_dir), saved_model(spark, data_dir), peer_centres(spark, data_dir),
                   as_of)
