@@ -117,7 +117,7 @@ def _overlap(x: str, y: str) -> Column:
 def _resembles(x: str, y: str) -> Column:
     """Whether the resemblance estimated from the union's sketch can reach the threshold."""
     m, n = F.col(f"{x}.n"), F.col(f"{y}.n")
-    union = F.slice(F.array_sort(F.array_union(f"{x}.sketch", f"{y}.sketch")), 1, SKETCH)
+    union = F.slice(F.sort_array(F.array_union(f"{x}.sketch", f"{y}.sketch")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect(f"{x}.sketch", f"{y}.sketch"), union))
     unseen = F.greatest(1 - SKETCH * (1 + _SHARE) / (m + n), F.lit(0.0))
     slack = F.sqrt(unseen * (_SHARE * (1 - _SHARE) / SKETCH)) * ERRORS
@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     values = classes.select("rep", "n", F.explode("sketch").alias("value"))
     often = values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
     met = values.join(often, "value").groupBy("rep", "n") \
-        .agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("met")) \
+        .agg(F.sort_array(F.collect_list(F.struct("often", "value"))).alias("met")) \
         .withColumn("alone", F.least("n", F.lit(SKETCH)) - F.size("met")) \
         .withColumn("room", F.size("met") - overlap_needed(F.col("n")) + 1).where("room > 0")
     lists = stored(met.select("rep", "n", "alone", F.posexplode(F.expr("slice(met, 1, room)")).alias("at", "m"))

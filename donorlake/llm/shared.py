@@ -53,3 +53,18 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Texts with their label (text, label), at most ``rows`` of them, to fit a model on.
+
+    Held-out documents never enter.  The lowest hashes of doc_id are taken, so
+    the choice is even and repeatable; an id labelled twice counts once, as 1
+    if either label is.  Only ids and labels are ordered and broadcast, which
+    ``rows`` bounds.
+    """
+    chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))) \
+        .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(F.col(label).cast("int")).alias("label")) \
+        .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
+    return docs.join(F.broadcast(chosen), docs.doc_id == chosen.labelled_id) \
+        .select("doc_id", F.col("text").cast("string").alias("text"), "label")

@@ -24,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_MARK = _BLANK.copy()  # ASCII that is neither letter nor digit
+_MARK[:48] = _MARK[58:65] = _MARK[91:97] = _MARK[123:128] = True
 
 
 class Words(NamedTuple):
@@ -35,6 +37,7 @@ class Words(NamedTuple):
     starts: np.ndarray  # byte offset of each word
     ends: np.ndarray
     bounds: np.ndarray  # row r owns words bounds[r] to bounds[r + 1]
+    offsets: np.ndarray  # row r owns bytes offsets[r] to offsets[r + 1]
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -81,12 +84,12 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES
         first = last
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
-    """Words of every text, slice by slice."""
+def split_words(column: pa.Array, lower: bool = True, marks: bool = True) -> Iterator[Words]:
+    """Words of every text, slice by slice; without ``marks``, punctuation parts words as blanks do."""
     for first, last, data, offsets in text_slices(column):
         if lower:
             data = _LOWER[data]
-        solid = ~_BLANK[data]
+        solid = ~(_BLANK if marks else _MARK)[data]
         row_start = np.zeros(len(data) + 1, dtype=bool)
         row_start[offsets] = True
         before = np.empty(len(data), dtype=bool)
@@ -99,18 +102,19 @@ def split_words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
             after[-1] = False
             after[:-1] = solid[1:]
         ends = np.flatnonzero(solid & (~after | row_start[1:])) + 1
-        yield Words(first, last, data, starts, ends, np.searchsorted(starts, offsets))
+        yield Words(first, last, data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """One 64-bit hash for each word; equal words have equal hashes."""
+def word_hashes(words: Words, first_bytes: int | None = None) -> np.ndarray:
+    """One 64-bit hash for each word, or for its ``first_bytes``; equal words have equal hashes."""
     if not len(words.starts):
         return np.zeros(0, np.uint64)
     room = max(SLICE_BYTES, 1 << int(len(words.data)).bit_length())
     power, inverse = _powers(room)
     sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
     np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * power[:len(words.data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * inverse[words.starts])
+    ends = words.ends if first_bytes is None else np.minimum(words.ends, words.starts + first_bytes)
+    return mix((sums[ends] - sums[words.starts]) * inverse[words.starts])
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
