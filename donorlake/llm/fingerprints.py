@@ -17,22 +17,22 @@ SHINGLE_WORDS = 5
 KEPT = 128
 # Documents numbered together when each one's successor is looked up.
 BLOCK = 100_000
-_HASHES = 2.0 ** 64
+_HASHES = 2.0 ** 32
 
 
 def sketch(text: Column) -> Column:
     """The smallest shingle hashes of a text, ascending.
 
-    Words are parted by blanks and compared in lower case.  A text of fewer
-    words is one shingle; a null text or one without words has an empty sketch.
+    Words are parted by blanks.  A text of fewer words is one shingle; a null
+    text or one without words has an empty sketch.
     """
-    words = F.transform(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), ""),
+    words = F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), ""),
                         lambda w: F.xxhash64(w))
     return F.transform(F.array(words), lambda w: F.slice(F.sort_array(F.array_distinct(
-        F.when(F.size(w) == 0, F.array().cast("array<bigint>"))
-        .when(F.size(w) < SHINGLE_WORDS, F.array(F.xxhash64(w)))
+        F.when(F.size(w) == 0, F.array().cast("array<int>"))
+        .when(F.size(w) < SHINGLE_WORDS, F.array(F.hash(w)))
         .otherwise(F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-                               lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))))), 1, KEPT))[0]
+                               lambda i: F.hash(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))))), 1, KEPT))[0]
 
 
 def merged(a: Column, b: Column) -> Column:
@@ -56,7 +56,7 @@ def resemblance(a: Column, b: Column) -> Column:
 
 def distinct_shingles(a: Column) -> Column:
     """Estimated number of distinct shingles; exact while the sketch is not full."""
-    filled = (F.element_at(a, -1).cast("double") + _HASHES / 2) / _HASHES
+    filled = (F.element_at(a, -1).cast("double") + _HASHES / 2 + 1) / _HASHES
     return F.when(F.size(a) < KEPT, F.size(a).cast("double")).otherwise((KEPT - 1) / filled)
 
 
@@ -67,28 +67,24 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def as_text(a: Column) -> Column:
-    """A sketch as text, 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """A sketch as text, 8 hexadecimal digits for each hash, counted from the lowest possible."""
+    return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h - F.lit(-1 << 31).cast("long")), 8, "0")), "")
 
 
 def successors(ids: DataFrame) -> DataFrame:
-    """(doc_id, next_id) for each distinct id; the last one is followed by the first.
+    """Adds next_id to rows with distinct doc_id; the last one is followed by the first.
 
     Ids are numbered in blocks of an even width, and only each block's first id
     meets the other blocks'.
     """
-    ids = ids.where("doc_id is not null").distinct()
     low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not count:
-        return ids.withColumn("next_id", F.col("doc_id"))
-    width = max(1, (high - low + 1) * BLOCK // count)
-    blocks = ids.withColumn("block", F.floor((F.col("doc_id") - low) / width))
+    width = max(1, ((high or 0) - (low or 0) + 1) * BLOCK // max(count, 1))
+    blocks = ids.withColumn("block", F.floor((F.col("doc_id") - F.lit(low or 0)) / width))
     firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("first"))
-    order = Window.orderBy("block")
-    after = firsts.select("block", F.coalesce(F.lead("first").over(order), F.lit(low)).alias("after"))
+    after = firsts.select("block", F.coalesce(F.lead("first").over(Window.orderBy("block")), F.lit(low)).alias("after"))
     within = F.lead("doc_id").over(Window.partitionBy("block").orderBy("doc_id"))
     return blocks.withColumn("within", within).join(after, "block") \
-        .select("doc_id", F.coalesce("within", "after").alias("next_id"))
+        .withColumn("next_id", F.coalesce("within", "after")).drop("block", "within", "after")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +96,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet") \
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    follows = stored(successors(docs.select("doc_id")), "successors")
-    next_texts = docs.join(follows.withColumnsRenamed({"doc_id": "before", "next_id": "doc_id"}), "doc_id") \
-        .groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    texts = docs.join(next_texts, "doc_id", "left").withColumn("next_text", F.coalesce("next_text", F.lit(""))) \
-        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                                       F.substring("next_text", F.lit(1), half)))
-    sketches = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"),
-                            F.sha2("edited", 256).alias("edited_sha256"), sketch(F.col("text")).alias("own"),
-                            sketch(F.col("edited")).alias("changed"), sketch(F.col("next_text")).alias("following"))
-    return sketches.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-                           as_text(F.col("changed")).alias("edited_fingerprint"),
-                           resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
-                           resemblance(F.col("own"), F.col("following")).alias("near_next"))
+    halves = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(half).alias("half")), "halves")
+    follows = stored(successors(halves), "successors").withColumnsRenamed({"doc_id": "before", "next_id": "doc_id"})
+    sketched = docs.withColumn("own", sketch(F.col("text")))
+    # Of the next document, only what the edit takes and the sketch travel on.
+    beginnings = sketched.join(follows, "doc_id").groupBy(F.col("before").alias("doc_id")) \
+        .agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("half")).alias("start"), "own")).alias("next"))
+    start = F.substring(F.coalesce("next.start", F.lit("")), F.lit(1), half)
+    texts = sketched.join(beginnings, "doc_id", "left") \
+        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), start))
+    done = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), "own", sketch(F.col("edited")).alias("changed"),
+                        F.coalesce("next.own", F.array().cast("array<int>")).alias("following"))
+    return done.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+                       as_text(F.col("changed")).alias("edited_fingerprint"),
+                       resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
+                       resemblance(F.col("own"), F.col("following")).alias("near_next"))
