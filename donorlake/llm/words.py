@@ -117,6 +117,17 @@ def word_hashes(words: Words, first_bytes: int | None = None) -> np.ndarray:
     return mix((sums[ends] - sums[words.starts]) * inverse[words.starts])
 
 
+def byte_run_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each run of ``length`` successive bytes."""
+    count = len(data) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    power, inverse = _powers(max(SLICE_BYTES, 1 << int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return mix((sums[length:] - sums[:count]) * inverse[:count])
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` successive words, whatever rows they are in."""
     if len(hashes) < length:
