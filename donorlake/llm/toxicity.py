@@ -109,15 +109,14 @@ def _scorer(model: dict[int, float]) -> Callable:
     return score
 
 
-def score_toxicity(docs: DataFrame, model: dict[int, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of each row with its score between 0 and 1.
+def score_toxicity(docs: DataFrame, model: dict[int, float], keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of each row with its score between 0 and 1, called ``name``.
 
     Null and empty texts get the score of a text without any known pattern.
     """
-    rows = docs.select(F.col("text").cast("string").alias("__text"), *keep)
-    own = rows.select(F.col("__text").alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(keep)])
+    own = docs.select(F.col("text").cast("string").alias("text"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)])
     schema = ", ".join([*(f"c{i} {own.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(keep))), "score double"])
-    return own.mapInArrow(_scorer(model), schema).toDF(*keep, "score")
+    return own.mapInArrow(_scorer(model), schema).toDF(*keep, name)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
