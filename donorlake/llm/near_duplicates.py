@@ -74,8 +74,10 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            yield pa.record_batch({"doc_id": part.column("doc_id"),
-                                   "grams": _long_lists(list(_sets(part.column("text"))))})
+            grams = list(_sets(part.column("text")))
+            short = [np.unique(g.view(np.int64) >> 48).astype(np.int16) for g in grams]
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "n": pa.array([len(g) for g in grams], pa.int64()),
+                                   "short": pa.array(short, pa.list_(pa.int16())), "grams": _long_lists(grams)})
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -131,17 +133,24 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets meet the threshold."""
+    """Pairs (a, b) whose full shingle sets meet the threshold.
+
+    The sets' hashes cut to 16 bits bound the overlap from above at a quarter
+    of the bytes; only pairs that pass are compared in full.
+    """
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = stored(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_set_batches, "doc_id bigint, grams array<bigint>"), "sets")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b") \
-        .withColumn("shared", F.size(F.array_intersect("x", "y")))
-    return both.where(F.col("shared") * 100 >= MIN_PERCENT * (F.size("x") + F.size("y") - F.col("shared"))) \
-        .select("a", "b")
+                  .mapInArrow(_set_batches, "doc_id bigint, n bigint, short array<smallint>, grams array<bigint>"), "sets")
+
+    def alike(pairs: DataFrame, column: str) -> DataFrame:
+        most = F.size(F.array_intersect("x", "y")) + F.least(F.col("m") - F.size("x"), F.col("n") - F.size("y"))
+        side = lambda key, size, name: sets.select(F.col("doc_id").alias(key), F.col("n").alias(size), F.col(column).alias(name))
+        return pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b").withColumn("shared", most) \
+            .where(F.col("shared") * 100 >= MIN_PERCENT * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
+
+    return alike(stored(alike(pairs, "short"), "pairs"), "grams")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
