@@ -99,12 +99,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     halves = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(half).alias("half")), "halves")
     follows = stored(successors(halves), "successors").withColumnsRenamed({"doc_id": "before", "next_id": "doc_id"})
-    sketched = docs.withColumn("own", sketch(F.col("text")))
+    # Both joins read the same columns and rows, so that the texts are shuffled once for both.
+    sketched = docs.where("doc_id is not null").withColumn("own", sketch(F.col("text")))
     # Of the next document, only what the edit takes and the sketch travel on.
     beginnings = sketched.join(follows, "doc_id").groupBy(F.col("before").alias("doc_id")) \
         .agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("half")).alias("start"), "own")).alias("next"))
     start = F.substring(F.coalesce("next.start", F.lit("")), F.lit(1), half)
-    texts = sketched.join(beginnings, "doc_id", "left") \
+    alone = docs.where("doc_id is null").withColumns({"own": sketch(F.col("text")), "next": F.lit(None).cast(beginnings.schema["next"].dataType)})
+    texts = sketched.join(beginnings, "doc_id", "left").unionByName(alone) \
         .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), start))
     done = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"), "own", sketch(F.col("edited")).alias("changed"),
