@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlake.llm.shared import stored
 
 SHINGLE_WORDS = 5
 KEPT = 128
-# Documents numbered together when each one's successor is looked up.
-BLOCK = 100_000
+# Documents put in order together; beyond the second figure, blocks grow instead of their number.
+BLOCK_ROWS, MOST_BLOCKS = 2_000, 100_000
 _HASHES = 2.0 ** 32
 
 
@@ -71,46 +70,47 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h - F.lit(-1 << 31).cast("long")), 8, "0")), "")
 
 
-def successors(ids: DataFrame) -> DataFrame:
-    """Adds next_id to rows with distinct doc_id; the last one is followed by the first.
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Adds next, the ``columns`` of the row with the next doc_id; the first row follows the last.
 
-    Ids are numbered in blocks of an even width, and only each block's first id
-    meets the other blocks'.
+    Rows are dealt into blocks by even ranges of doc_id and move once.  The
+    first rows of each block also go to the block before, where they end the
+    order.  Rows that share an id follow each other; those without one have no next.
     """
+    ids = docs.where("doc_id is not null")
     low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * BLOCK // max(count, 1))
-    blocks = ids.withColumn("block", F.floor((F.col("doc_id") - F.lit(low or 0)) / width))
-    firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("first"))
-    after = firsts.select("block", F.coalesce(F.lead("first").over(Window.orderBy("block")), F.lit(low)).alias("after"))
-    within = F.lead("doc_id").over(Window.partitionBy("block").orderBy("doc_id"))
-    return blocks.withColumn("within", within).join(after, "block") \
-        .withColumn("next_id", F.coalesce("within", "after")).drop("block", "within", "after")
+    low, high = low or 0, high or 0
+    blocks = min(MOST_BLOCKS, -(-count // BLOCK_ROWS) or 1)
+    block = F.floor((F.col("doc_id") - low) / ((high - low) // blocks + 1))
+    firsts = ids.groupBy(block.alias("own")).agg(F.min("doc_id").alias("first_id"))
+    around = Window.orderBy("own")
+    firsts = firsts.select("first_id", F.coalesce(F.lag("own").over(around), F.max("own").over(Window.partitionBy())).alias("block"),
+                           F.lag("own").over(around).isNull().alias("around"))
+    dealt = ids.withColumns({"block": block, "around": F.lit(False), "guest": F.lit(False)})
+    # At most MOST_BLOCKS rows of firsts exist.
+    guests = ids.join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id")).drop("first_id").withColumn("guest", F.lit(True))
+    order = Window.partitionBy("block").orderBy("around", "doc_id", "guest")
+    ordered = dealt.unionByName(guests).withColumn("next", F.lead(F.struct(*columns)).over(order)) \
+        .where("not guest").drop("block", "around", "guest")
+    return ordered.unionByName(docs.where("doc_id is null").withColumn("next", F.lit(None).cast(ordered.schema["next"].dataType)))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of its edited text.
 
     In the edited text, the next document's beginning stands in for the second
-    half.  Where an id repeats, its least text counts as the next document;
-    a row without doc_id has no successor and is followed by an empty text.
+    half.  A row without doc_id is followed by an empty text.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet") \
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    sketched = docs.withColumn("own", sketch(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    halves = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(half).alias("half")), "halves")
-    follows = stored(successors(halves), "successors").withColumnsRenamed({"doc_id": "before", "next_id": "doc_id"})
-    # Both joins read the same columns and rows, so that the texts are shuffled once for both.
-    sketched = docs.where("doc_id is not null").withColumn("own", sketch(F.col("text")))
-    # Of the next document, only what the edit takes and the sketch travel on.
-    beginnings = sketched.join(follows, "doc_id").groupBy(F.col("before").alias("doc_id")) \
-        .agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("half")).alias("start"), "own")).alias("next"))
-    start = F.substring(F.coalesce("next.start", F.lit("")), F.lit(1), half)
-    alone = docs.where("doc_id is null").withColumns({"own": sketch(F.col("text")), "next": F.lit(None).cast(beginnings.schema["next"].dataType)})
-    texts = sketched.join(beginnings, "doc_id", "left").unionByName(alone) \
-        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), start))
-    done = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"),
-                        F.sha2("edited", 256).alias("edited_sha256"), "own", sketch(F.col("edited")).alias("changed"),
-                        F.coalesce("next.own", F.array().cast("array<int>")).alias("following"))
+    start = F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), half)
+    done = with_next(sketched, ["text", "own"]).select(
+        "doc_id", "text", "own", F.coalesce("next.own", F.array().cast("array<int>")).alias("following"),
+        F.concat(F.substring("text", F.lit(1), F.length("text") - half), start).alias("edited")) \
+        .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                "own", sketch(F.col("edited")).alias("changed"), "following")
     return done.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
                        as_text(F.col("changed")).alias("edited_fingerprint"),
                        resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
