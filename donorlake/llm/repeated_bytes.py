@@ -51,7 +51,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "body")]
         for first, data, offsets in _rows(batch):
             runs = byte_run_hashes(data, ANCHOR) | np.uint64(1)
             outside = np.zeros(len(data) + 1, dtype=np.int32)  # runs that would end in the next text
@@ -62,7 +61,7 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             row = np.searchsorted(offsets, at, side="right") - 1
             low, high = np.maximum(left, at - _REACH), np.minimum(at, right - _REACH)
             yield pa.record_batch({
-                "doc_id": pa.array(ids[0][first + row]), "body": pa.array(ids[1][first + row]),
+                "doc_id": batch.column("doc_id").take(pa.array(first + row)), "body": batch.column("body").take(pa.array(first + row)),
                 "anchor": pa.array(runs[at].view(np.int64)),
                 "place": pa.array(((at - offsets[row]) << 16) | (at - low) << 8 | (at - high))})
 
