@@ -1,6 +1,6 @@
 """The screening rule table, compiled to Spark column expressions.
 
-Each rule is data: the answer flag or measure it reads, its reason text,
+Each rule is data: the answer flag or measure it reads, its topic,
 severity, type, its position among the gating rules and its waiting time.
 The operators turn the table into ``array(when(...))`` expressions, so a
 whole table of candidates is screened in one projection with no Python on
@@ -20,7 +20,7 @@ from donorlake.functions.columns import as_of_lit, bmi, is_oui, is_oui_loose
 @dataclass(frozen=True)
 class Rule:
     name: str
-    reason: str
+    topic: str                    # what the rule is about, for texts
     severity: int
     type: str
     flag: str | None = None       # answer column, when the rule reads a flag
@@ -30,41 +30,41 @@ class Rule:
     wait_days: int | None = None  # days to wait; None for permanent rules
 
 
-# Rule table: name, reason text, severity, type, flag, loose answers,
+# Rule table: name, topic, severity, type, flag, loose answers,
 # women only, gate position, days to wait.  Listed in tie order.
 RULES = [
-    Rule("hiv_hbs_hcv", "HIV/Hepatitis carrier", 5, "Permanent", "total_ineligible_hiv_hbs_hcv", gate=1),
-    Rule("sickle_cell", "Sickle cell disease", 5, "Permanent", "total_ineligible_sickle_cell", gate=2),
-    Rule("diabetes", "Diabetes", 5, "Permanent", "total_ineligible_diabetes", gate=3),
-    Rule("hypertension", "Hypertension", 5, "Permanent", "total_ineligible_hypertension", gate=4),
-    Rule("asthma", "Asthma", 5, "Permanent", "total_ineligible_asthma", gate=5),
-    Rule("heart_disease", "Heart condition", 5, "Permanent", "total_ineligible_heart_disease", gate=6),
-    Rule("tattoo", "Recent tattoo", 4, "Temporary", "total_ineligible_tattoo", gate=8, wait_days=120),
-    Rule("scarification", "Scarification", 4, "Temporary", "total_ineligible_scarification", gate=9,
+    Rule("hiv_hbs_hcv", "HIV or hepatitis", 5, "Permanent", "total_ineligible_hiv_hbs_hcv", gate=1),
+    Rule("sickle_cell", "sickle cell disease", 5, "Permanent", "total_ineligible_sickle_cell", gate=2),
+    Rule("diabetes", "diabetes", 5, "Permanent", "total_ineligible_diabetes", gate=3),
+    Rule("hypertension", "hypertension", 5, "Permanent", "total_ineligible_hypertension", gate=4),
+    Rule("asthma", "asthma", 5, "Permanent", "total_ineligible_asthma", gate=5),
+    Rule("heart_disease", "heart disease", 5, "Permanent", "total_ineligible_heart_disease", gate=6),
+    Rule("tattoo", "tattoo", 4, "Temporary", "total_ineligible_tattoo", gate=8, wait_days=120),
+    Rule("scarification", "scarification", 4, "Temporary", "total_ineligible_scarification", gate=9,
          wait_days=30),
-    Rule("surgery", "Recent surgery", 4, "Temporary", "total_ineligible_surgery", loose=True, gate=7,
+    Rule("surgery", "surgery", 4, "Temporary", "total_ineligible_surgery", loose=True, gate=7,
          wait_days=180),
-    Rule("transfusion_history", "Previous blood transfusion", 4, "Temporary",
+    Rule("transfusion_history", "blood transfusion", 4, "Temporary",
          "total_ineligible_transfusion_history", loose=True, gate=10, wait_days=30),
-    Rule("antibiotics", "Currently on antibiotics/medication", 3, "Temporary", "ineligible_antibiotics",
+    Rule("antibiotics", "antibiotics", 3, "Temporary", "ineligible_antibiotics",
          loose=True, gate=11, wait_days=14),
-    Rule("recent_sti", "Recent STI", 3, "Temporary", "ineligible_recent_sti", loose=True, gate=12,
+    Rule("recent_sti", "sexually transmitted infection", 3, "Temporary", "ineligible_recent_sti", loose=True, gate=12,
          wait_days=30),
-    Rule("low_hemoglobin", "Low hemoglobin", 3, "Temporary", gate=18, wait_days=60),
-    Rule("recent_donation", "Recent donation", 3, "Temporary", gate=19, wait_days=90),
-    Rule("menstrual", "Menstruation within 14 days", 3, "Temporary", "female_ineligible_menstrual",
+    Rule("low_hemoglobin", "hemoglobin", 3, "Temporary", gate=18, wait_days=60),
+    Rule("recent_donation", "last donation", 3, "Temporary", gate=19, wait_days=90),
+    Rule("menstrual", "menstruation", 3, "Temporary", "female_ineligible_menstrual",
          female_only=True, gate=13, wait_days=30),
-    Rule("breastfeeding", "Currently breastfeeding", 4, "Temporary", "female_ineligible_breastfeeding",
+    Rule("breastfeeding", "breastfeeding", 4, "Temporary", "female_ineligible_breastfeeding",
          female_only=True, gate=14, wait_days=90),
-    Rule("postpartum", "Delivered in last 6 months", 4, "Temporary", "female_ineligible_postpartum",
+    Rule("postpartum", "childbirth", 4, "Temporary", "female_ineligible_postpartum",
          female_only=True, gate=15, wait_days=180),
-    Rule("miscarriage", "Pregnancy termination in last 6 months", 4, "Temporary",
+    Rule("miscarriage", "loss or end of a pregnancy", 4, "Temporary",
          "female_ineligible_miscarriage", female_only=True, gate=16, wait_days=180),
-    Rule("pregnant", "Currently pregnant", 5, "Temporary", "female_ineligible_pregnant", loose=True,
+    Rule("pregnant", "pregnancy", 5, "Temporary", "female_ineligible_pregnant", loose=True,
          female_only=True, gate=17, wait_days=30),
-    Rule("underweight", "Underweight", 2, "Temporary", gate=20, wait_days=30),
-    Rule("obese", "Obese", 1, "Warning", wait_days=30),
-    Rule("age_range", "Age outside typical range", 1, "Warning", wait_days=30),
+    Rule("underweight", "weight", 2, "Temporary", gate=20, wait_days=30),
+    Rule("obese", "weight", 1, "Warning", wait_days=30),
+    Rule("age_range", "age", 1, "Warning", wait_days=30),
 ]
 RULE_BY_NAME = {r.name: r for r in RULES}
 # Rules sorted for display: severity descending, ties in table order.
@@ -118,17 +118,17 @@ def rule_fires(rule: Rule, as_of, strict: bool) -> Column:
 
 def reason_text(rule: Rule, as_of) -> Column:
     if rule.name == "low_hemoglobin":
-        return (F.when(F.col("gender") == "Femme", F.lit("Hemoglobin below 12.5 g/dL (women)"))
-                .otherwise(F.lit("Hemoglobin below 13.0 g/dL (men)")))
+        return (F.when(F.col("gender") == "Femme", F.lit("Hemoglobin is under 12.5"))
+                .otherwise(F.lit("Hemoglobin is under 13.0")))
     if rule.name == "recent_donation":
         return F.format_string("Donated %d days ago (<90 days)", days_since_donation(as_of))
     if rule.name == "underweight":
-        return F.concat(F.lit("BMI "), _bmi_text(bmi()), F.lit(" (Underweight)"))
+        return F.concat(F.lit("BMI "), _bmi_text(bmi()), F.lit(" is under 18.5"))
     if rule.name == "obese":
-        return F.concat(F.lit("BMI "), _bmi_text(bmi()), F.lit(" (Obese, may require additional checks)"))
+        return F.concat(F.lit("BMI "), _bmi_text(bmi()), F.lit(" is 30 or more"))
     if rule.name == "age_range":
-        return F.format_string("Age %d outside typical range (18-65)", F.col("age"))
-    return F.lit(rule.reason)
+        return F.format_string("Age %d is not from 18 to 65", F.col("age"))
+    return F.lit(f"Answered yes: {rule.topic}")
 
 
 def reason_struct(rule: Rule, as_of) -> Column:

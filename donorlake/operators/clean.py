@@ -45,8 +45,10 @@ DONATION_COLUMNS = ["donation_id", "donor_id", "ts", "donation_date", "hour", "g
 
 def parse_entry_time(c="entry_time"):
     """month/day/year hour:minute:second, leading zeros optional; else null."""
-    parsed = F.try_to_timestamp(F.col(c), F.lit("M/d/yyyy H:m:s"))
-    return parsed.cast("timestamp_ntz")
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    month, day, year, hour, minute, second = (F.regexp_extract(F.col(c), pattern, i).try_cast("int") for i in range(1, 7))
+    # Built from its parts, the time does not pass through the session's zone.
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
 def clean_donations(donations: DataFrame) -> DataFrame:

@@ -41,12 +41,12 @@ def cond(r, strict):
     return f"coalesce(({c}), false)"
 def text(r):
     """The reason text of rule ``r``."""
-    if r.name == "low_hemoglobin": return "CASE WHEN gender = 'Femme' THEN 'Hemoglobin below 12.5 g/dL (women)' ELSE 'Hemoglobin below 13.0 g/dL (men)' END"
+    if r.name == "low_hemoglobin": return "CASE WHEN gender = 'Femme' THEN 'Hemoglobin is under 12.5' ELSE 'Hemoglobin is under 13.0' END"
     if r.name == "recent_donation": return f"'Donated ' || {DAYS} || ' days ago (<90 days)'"
-    if r.name == "underweight": return f"'BMI ' || printf('%.1f', {BMI}) || ' (Underweight)'"
-    if r.name == "obese": return f"'BMI ' || printf('%.1f', {BMI}) || ' (Obese, may require additional checks)'"
-    if r.name == "age_range": return "'Age ' || age || ' outside typical range (18-65)'"
-    return f"'{r.reason}'"
+    if r.name == "underweight": return f"'BMI ' || printf('%.1f', {BMI}) || ' is under 18.5'"
+    if r.name == "obese": return f"'BMI ' || printf('%.1f', {BMI}) || ' is 30 or more'"
+    if r.name == "age_range": return "'Age ' || age || ' is not from 18 to 65'"
+    return f"'Answered yes: {r.topic}'"
 def struct(r):
     """The (rule, reason, severity, type) entry of rule ``r``."""
     return f"{{'rule': '{r.name}', 'reason': {text(r)}, 'severity': CAST({r.severity} AS INTEGER), 'type': '{r.type}'}}"

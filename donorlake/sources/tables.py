@@ -56,11 +56,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    """Atomically publish a folder written under a private name."""
+    """Publish a folder written under a private name; false if the target exists.
+
+    Some file systems move a folder into an existing target instead of
+    refusing, so a copy that another job's publishing overtook is taken out again.
+    """
     src, fs = _hadoop_fs(spark, source)
     dst, _ = _hadoop_fs(spark, target)
-    return bool(fs.rename(src, dst))
+    if fs.exists(dst) or not fs.rename(src, dst):
+        return False
+    inside = f"{target}/{src.getName()}"
+    if path_exists(spark, inside):
+        delete_own_path(spark, inside)
+        return False
+    return True
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:

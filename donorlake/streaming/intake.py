@@ -16,21 +16,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from donorlake.plans.store import store_path
-from donorlake.sources.tables import path_exists, table_path
+from donorlake.sources.tables import is_folder, path_exists, table_path
 
 BATCH_COLUMN = "batch_id"
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The parquet files of one input table as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """One input table as a stream with the declared schema: a file, or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_folder(spark, table_path(data_dir, table)):
+        return reader.parquet(table_path(data_dir, table))
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)  # streams read folders only
 
 
 def keyed_append(sink: str, key: str, prepare: Callable[[DataFrame, int], DataFrame]):
@@ -40,7 +42,9 @@ def keyed_append(sink: str, key: str, prepare: Callable[[DataFrame, int], DataFr
         spark = batch.sparkSession
         rows = prepare(batch, batch_id)
         if path_exists(spark, sink):
-            held = (spark.read.parquet(sink).where(F.col(BATCH_COLUMN) < batch_id).select(key))
+            # The declared schema also reads a sink whose first batch broke off before any file was written.
+            stored = StructType([*rows.schema.fields, StructField(BATCH_COLUMN, LongType())])
+            held = (spark.read.schema(stored).parquet(sink).where(F.col(BATCH_COLUMN) < batch_id).select(key))
             rows = rows.join(held, key, "left_anti")
         rows.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
 
