@@ -14,7 +14,7 @@ strings around anchors:
    Equal strings have equal anchors at equal places.
 2. Strings whose anchor occurs once cannot repeat.  The others are cut out of
    the texts, neighbouring ones with one anchor together.
-3. Texts with one anchor, aligned by it, go through at most 337 rounds.  The
+3. Texts with one anchor, aligned by it, go through at most 336 rounds.  The
    shuffle's files bring them in order, and a task holds one batch of groups.
 """
 
