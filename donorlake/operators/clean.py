@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,20 @@ def canonical_label(c="eligibility"):
     return expr
 
 
+def canonical_answers(forms: DataFrame) -> DataFrame:
+    """Rewrites gender and eligibility to their labels and adds is_eligible; flags and free text stay as typed."""
+    return forms.withColumns({
+        "gender": canonical_gender("gender"), "eligibility": canonical_label("eligibility"),
+        "is_eligible": F.coalesce(F.lower(F.col("eligibility")).isin(ELIGIBLE_ANSWERS), F.lit(False)).cast("int")})
+
+
 def clean_candidates(screenings: DataFrame) -> DataFrame:
     """Collapse repeated forms and canonicalize gender and outcome labels.
 
     Repeated forms are identical copies, so one row per ``candidate_id`` is
-    kept; the shuffle is keyed by the id, which spreads evenly.  Only gender
-    and eligibility are rewritten; flags and free text stay as typed.
+    kept; the shuffle is keyed by the id, which spreads evenly.
     """
-    forms = screenings.dropDuplicates(["candidate_id"])
-    return forms.select(
-        *[F.col(name) for name, _ in CANDIDATE_FIELDS if name not in ("gender", "eligibility")],
-        canonical_gender("gender").alias("gender"),
-        canonical_label("eligibility").alias("eligibility"),
-        F.coalesce(F.lower(F.col("eligibility")).isin(ELIGIBLE_ANSWERS), F.lit(False))
-        .cast("int").alias("is_eligible"),
-    ).select(*CLEAN_CANDIDATE_COLUMNS)
+    return canonical_answers(screenings.dropDuplicates(["candidate_id"])).select(*CLEAN_CANDIDATE_COLUMNS)
 
 
 DONATION_COLUMNS = ["donation_id", "donor_id", "ts", "donation_date", "hour", "gender", "age",
@@ -51,23 +52,24 @@ def parse_entry_time(c="entry_time"):
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
-def clean_donations(donations: DataFrame) -> DataFrame:
+def clean_donations(donations: DataFrame, keys: Sequence[str] = ("donation_id", "donor_id")) -> DataFrame:
     """Drop unknown (zero) ages, fill missing ages with the median, derive markers.
 
     The median is one exact aggregate over the kept rows; ages have few
     distinct values, so the exact percentile's value map stays small.
+    ``keys`` are columns to carry along.
     """
     kept = donations.where(~F.col("age").eqNullSafe(F.lit(0.0)))
     median_age = kept.agg(F.percentile(F.col("age"), F.lit(0.5)).alias("m")).first()["m"]
     fill = F.lit(median_age).cast("double") if median_age is not None else F.lit(None).cast("double")
     ts = parse_entry_time()
     staged = kept.select(
-        "donation_id", "donor_id", ts.alias("ts"), "gender",
+        *keys, ts.alias("ts"), "gender",
         F.coalesce(F.col("age"), fill).alias("age"),
         "donation_type", "blood_group", "phenotype",
     )
     return staged.select(
-        "donation_id", "donor_id", "ts",
+        *keys, "ts",
         F.to_date("ts").alias("donation_date"),
         F.hour("ts").alias("hour"),
         "gender", "age",

@@ -1,10 +1,17 @@
-"""Donation history: monthly trends and donor retention cohorts."""
+"""Donation history: monthly trends, donor retention cohorts and the recall list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorlake.functions.columns import as_of_lit
+from donorlake.operators.clean import parse_entry_time
+from donorlake.schema import DEFAULT_AS_OF
+
+# Days that a donor waits between donations.
+WAITING_DAYS = 90
+
 
 def donation_trends(donations: DataFrame) -> DataFrame:
     """Monthly counts per donor gender and donation type, peak months ranked."""
@@ -35,3 +42,26 @@ def retention_cohorts(donations: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("months_since") == 0, F.col("donors"))).over(Window.partitionBy("cohort_month"))
     return counts.select("cohort_month", "months_since", "donors", size.alias("cohort_size"),
                          F.try_divide(F.col("donors") * F.lit(100.0), size.cast("double")).alias("retention_pct"))
+
+
+def donor_recall_list(donations: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per donor: donations, last date, the date of the next possible one, status and blood group.
+
+    ``donations`` is the register before cleaning, so donors of unknown age
+    count.  The blood group is the donor's most frequent entry, without blanks
+    and in upper case; ties go to the smallest text.
+    """
+    typed = F.upper(F.regexp_replace("blood_group", r"\s", ""))
+    entries = donations.select("donor_id", F.to_date(parse_entry_time()).alias("day"),
+                               F.when(typed != "", typed).alias("blood_group")) \
+        .where("donor_id is not null and day is not null")
+    counted = entries.groupBy("donor_id", "blood_group").agg(F.count("*").alias("n"), F.max("day").alias("day"))
+    best = F.min(F.when(F.col("blood_group").isNotNull(), F.struct(-F.col("n"), "blood_group")))
+    last = counted.groupBy("donor_id").agg(F.sum("n").alias("donations"), F.max("day").alias("last_donation_date"),
+                                           best["blood_group"].alias("blood_group"))
+    since = F.datediff(as_of_lit(as_of), "last_donation_date")
+    next_date = F.date_add("last_donation_date", WAITING_DAYS)
+    return last.select("donor_id", "donations", "last_donation_date", next_date.alias("next_date"),
+                       (next_date <= as_of_lit(as_of)).alias("due"),
+                       F.when(since < 180, "Recent Donor").when(since < 365, "Regular Donor")
+                       .otherwise("Returning Donor").alias("donor_status"), "blood_group")

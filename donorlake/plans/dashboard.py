@@ -1,50 +1,28 @@
-"""The dashboard's whole refresh over a folder of uploaded files."""
+"""The dashboard's whole refresh: every tab's table from candidates, donations and campaign reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from donorlake.operators import campaigns, clean, geo, reports, stats, text
-from donorlake.plans.store import materialize
-from donorlake.sources.tables import read_table
-from donorlake.sources.upload import scan_upload_folder, upload_inventory
-
-
-def scan_uploads(spark: SparkSession, upload_folder: str) -> DataFrame:
-    """Per kind and file: rows read from the upload folder; unrouted files listed."""
-    return upload_inventory(scan_upload_folder(spark, upload_folder))
+from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _stored_uploads(spark: SparkSession, upload_folder: str) -> dict[str, DataFrame]:
-    """Uploaded tables normalized once and kept as parquet, so every tab reads columns, not CSV."""
-    tables = scan_upload_folder(spark, upload_folder)
-    out = {}
-    for kind in ("candidates", "donations", "campaigns"):
-        if kind in tables:
-            frame = tables[kind].drop("source_file")
-            out[kind] = materialize(spark, f"upload_{kind}", [upload_folder], lambda f=frame: f)
-    return out
+from donorlake.operators import campaigns, geo, reports, stats, text
 
 
-def refresh_dashboard(spark: SparkSession, upload_folder: str, lookup_dir: str, **filters) -> DataFrame:
-    """Recompute every tab's table from the uploads; one row per table with its row count.
+def refresh_dashboard(cands: DataFrame, register: DataFrame, dons: DataFrame, campaign_reports: DataFrame,
+                      lexicon: DataFrame, bounds: DataFrame, **filters) -> DataFrame:
+    """Recompute every tab's table; returns (tab, row), each table row as a JSON object.
 
-    ``lookup_dir`` holds the fixed lookups (boundaries, lexicon).  The cohort
-    filters apply to candidate tabs; the rejection-reason tab ignores them.
+    ``register`` holds the donations before cleaning, ``dons`` after it.  The
+    cohort filters apply to candidate tabs; the rejection-reason tab ignores them.
     """
-    uploads = _stored_uploads(spark, upload_folder)
-    cands = materialize(spark, "upload_clean_candidates", [upload_folder],
-                        lambda: clean.clean_candidates(uploads["candidates"]))
-    raw_donations = uploads["donations"]
-    dons = clean.clean_donations(raw_donations)
+    cands = cands.withColumn("candidate_id", F.xxhash64("upload_id", "row_no"))
     cohort = reports.filter_cohort(cands, **filters)
-    lexicon = read_table(spark, lookup_dir, "lexicon")
-    bounds = read_table(spark, lookup_dir, "boundaries")
     names = {c: cohort.where(F.col(c).isNotNull()).select(F.col(c).alias("name")).distinct()
              for c in ("residence_district", "residence_neighborhood")}
     tabs = {
-        "overview": reports.dashboard_overview(cohort, raw_donations),
+        "overview": reports.dashboard_overview(cohort, register),
         "value_counts": reports.value_counts(dons, cohort),
         "daily_donations": reports.daily_donations(dons),
         "district_counts": reports.district_counts(cohort),
@@ -58,13 +36,8 @@ def refresh_dashboard(spark: SparkSession, upload_folder: str, lookup_dir: str,
         "word_cloud": text.word_frequencies(cohort),
         "map_layers": geo.boundary_map_layers(bounds, names["residence_district"],
                                               names["residence_neighborhood"]),
+        "channel_conversion": campaigns.channel_conversion(campaign_reports),
     }
-    if "campaigns" in uploads:
-        tabs["channel_conversion"] = campaigns.channel_conversion(uploads["campaigns"])
-    counts = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tab"), "rows")
-              for name, frame in tabs.items()]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
-
+    return reduce(DataFrame.unionByName, [
+        table.select(F.lit(name).alias("tab"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for name, table in tabs.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorlake.functions.rules import GATE_ORDER
-from donorlake.operators import clean, eligibility, reports, requests
+from donorlake.operators import clean, donations as history, eligibility, reports, requests
 from donorlake.plans.store import materialize
 from donorlake.schema import DEFAULT_AS_OF
 from donorlake.sources.tables import read_table, table_path
@@ -260,3 +260,13 @@ def eligibility_stats(spark, data_dir):
 def validate_screening_requests(spark, data_dir):
     """Error codes of every distinct screening request body."""
     return requests.validate_requests(read_table(spark, data_dir, "screening_requests"))
+
+
+def donor_recall_list(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Every known donor with the date from which they may give again."""
+    return history.donor_recall_list(read_table(spark, data_dir, "donations"), as_of)
+
+
+def outcome_audit(spark, data_dir):
+    """Screening forms whose recorded outcome contradicts the medical rules."""
+    return eligibility.outcome_audit(candidates(spark, data_dir))

@@ -122,6 +122,10 @@ BOUNDARIES = T.StructType([
     T.StructField("geometry", _struct([("type", _S), ("coordinates", _S)]), True),
 ])
 
+UPLOADS = _struct([("upload_id", _L), ("uploaded_at", _TS), ("file_name", _S), ("content", T.BinaryType())])
+
+UPLOAD_HEADERS = _struct([("header_no", _L), ("kind", _S), ("header", _S), ("column_name", _S)])
+
 TABLE_SCHEMAS = {
     "screenings": SCREENINGS,
     "donations": DONATIONS,
@@ -132,4 +136,6 @@ TABLE_SCHEMAS = {
     "profession_groups": PROFESSION_GROUPS,
     "lexicon": LEXICON,
     "boundaries": BOUNDARIES,
+    "uploads": UPLOADS,
+    "upload_headers": UPLOAD_HEADERS,
 }

@@ -1,274 +1,231 @@
-"""Uploaded form exports: a folder of CSV files and workbooks, routed by name.
-
-Files are routed by case-insensitive name prefix (``donor``, ``candidates``,
-``campaign``); every file of a kind is read and unioned, the rest are
-reported.  Raw form headers are renamed to the library's column names,
-unknown columns pass through, and text is cast to the declared types with
-the usual missing-value tokens turned into nulls.
-
-Workbooks (.xlsx) are zip archives of XML; they are read with Spark's
-``binaryFile`` source and unpacked inside the tasks with ``mapInPandas``
-(first sheet, cell values only), so no spreadsheet library is needed and
-no file content passes through the driver.
+"""Uploaded files: form exports as CSV or workbook, and GeoJSON maps.
+
+Uploads are rows of (upload_id, file_name, content).  Files are routed by the
+beginning of their name, in any case, and parsed where Spark holds them, one
+file at a time; no content passes through the driver.  Columns are found by
+header, so files may order or omit them freely.
 """
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
 import io
 import re
-import sys
 import zipfile
+import zlib
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from donorlake.schema import CAMPAIGN_STATS, DONATIONS, SCREENINGS
-
-# Raw headers of the candidate form export and the column each becomes.
-CANDIDATE_HEADERS = {
-    "Date de remplissage de la fiche": "form_fill_date",
-    "Date de naissance": "birth_date",
-    "Age": "age",
-    "Niveau d'etude": "education_level",
-    "Genre": "gender",
-    "Taille": "height",
-    "Poids": "weight",
-    "Situation Matrimoniale (SM)": "marital_status",
-    "Profession": "profession",
-    "Arrondissement de residence": "residence_district",
-    "Quartier de Residence": "residence_neighborhood",
-    "Nationalite": "nationality",
-    "Religion": "religion",
-    "A-t-il (elle) deja donne le sang": "has_donated_before",
-    "Si oui preciser la date du dernier don.": "last_donation_date",
-    "Taux d'hemoglobine": "hemoglobin_level",
-    "ELIGIBILITE AU DON.": "eligibility",
-    "Raison indisponibilite  [Est sous anti-biotherapie  ]": "ineligible_antibiotics",
-    "Raison indisponibilite  [Taux d'hemoglobine bas ]": "ineligible_low_hemoglobin",
-    "Raison indisponibilite  [date de dernier Don < 3 mois ]": "ineligible_recent_donation",
-    "Raison indisponibilite  [IST recente (Exclu VIH, Hbs, Hcv)]": "ineligible_recent_sti",
-    "Date de dernieres regles (DDR)": "last_menstrual_date",
-    "Raison de l'indisponibilite de la femme [La DDR est mauvais si <14 jour avant le don]":
-        "female_ineligible_menstrual",
-    "Raison de l'indisponibilite de la femme [Allaitement ]": "female_ineligible_breastfeeding",
-    "Raison de l'indisponibilite de la femme [A accoucher ces 6 derniers mois  ]": "female_ineligible_postpartum",
-    "Raison de l'indisponibilite de la femme [Interruption de grossesse  ces 06 derniers mois]":
-        "female_ineligible_miscarriage",
-    "Raison de l'indisponibilite de la femme [est enceinte ]": "female_ineligible_pregnant",
-    "Autre raisons,  preciser": "other_reasons",
-    'Selectionner "ok" pour envoyer': "submission_status",
-    "Raison de non-eligibilite totale  [Antecedent de transfusion]": "total_ineligible_transfusion_history",
-    "Raison de non-eligibilite totale  [Porteur(HIV,hbs,hcv)]": "total_ineligible_hiv_hbs_hcv",
-    "Raison de non-eligibilite totale  [Opere]": "total_ineligible_surgery",
-    "Raison de non-eligibilite totale  [Drepanocytaire]": "total_ineligible_sickle_cell",
-    "Raison de non-eligibilite totale  [Diabetique]": "total_ineligible_diabetes",
-    "Raison de non-eligibilite totale  [Hypertendus]": "total_ineligible_hypertension",
-    "Raison de non-eligibilite totale  [Asthmatiques]": "total_ineligible_asthma",
-    "Raison de non-eligibilite totale  [Cardiaque]": "total_ineligible_heart_disease",
-    "Raison de non-eligibilite totale  [Tatoue]": "total_ineligible_tattoo",
-    "Raison de non-eligibilite totale  [Scarifie]": "total_ineligible_scarification",
-    "Si autres raison preciser": "other_total_ineligible_reasons",
-}
-# Other spellings of candidate headers seen in exports.
-CANDIDATE_HEADER_ALIASES = {
-    "Taux dhemoglobine": "hemoglobin_level",
-    "Autre raison preciser": "other_reasons",
-}
-# Raw headers of the donation register export.
-DONATION_HEADERS = {
-    "Horodateur": "entry_time",
-    "Sexe": "gender",
-    "Age": "age",
-    "Type de donation": "donation_type",
-    "Groupe Sanguin ABO/Rhesus": "blood_group",
-    "Phenotype": "phenotype",
-}
-# Text read as missing in uploaded files.
-MISSING_TOKENS = ["", "NA", "N/A"]
-# Date layouts accepted in uploaded files, tried in order.
-DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s"]
-
-ROUTES = [("donor", "donations"), ("candidates", "candidates"), ("campaign", "campaigns")]
-KINDS = {"candidates": (CANDIDATE_HEADERS | CANDIDATE_HEADER_ALIASES, SCREENINGS),
-         "donations": (DONATION_HEADERS, DONATIONS),
-         "campaigns": ({}, CAMPAIGN_STATS)}
-
-
-def route(file_name: str) -> str | None:
-    lowered = file_name.lower()
-    for prefix, kind in ROUTES:
-        if lowered.startswith(prefix):
-            return kind
-    return None
-
-
-def list_uploads(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(path, file name) of every visible file directly in ``folder`` (a metadata listing).
-
-    Names starting with '_' or '.' are bookkeeping files, as in Hadoop.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted((str(s.getPath()), s.getPath().getName()) for s in fs.listStatus(path)
-                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
-
+from donorlake.schema import BOUNDARIES, CAMPAIGN_STATS
+
+KINDS = ["donor", "candidates", "campaign"]
+# Cell texts that stand for a missing value.
+MISSING = ("", "NA", "N/A")
+# Number formats of workbooks that show a date.
+DATE_FORMATS = {14, 15, 16, 17, 22}
+# Rows handed back to Spark together.
+CHUNK = 2_000
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME
+_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+ROW = (
+    "upload_id bigint, file_name string, kind string, problem string, row_no bigint, cells map<string,string>, "
+    "other_columns array<struct<header:string,value:string>>")
+_ARROW_ROW = pa.schema([
+    ("upload_id", pa.int64()), ("file_name", pa.string()), ("kind", pa.string()), ("problem", pa.string()),
+    ("row_no", pa.int64()), ("cells", pa.map_(pa.string(), pa.string())),
+    ("other_columns", pa.list_(pa.struct([("header", pa.string()), ("value", pa.string())])))])
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as an uploads table; upload_id is a hash of the path."""
+    return spark.read.format("binaryFile").load(folder).select(
+        F.xxhash64("path").alias("upload_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+
+
+def csv_rows(content: bytes) -> Iterator[list[str]]:
+    """Lines of a UTF-8 CSV file; blank lines are left out."""
+    text = content.decode("utf-8-sig")
+    if "\0" in text:
+        raise ValueError("not UTF-8 text")
+    csv.field_size_limit(2 ** 31 - 1)
+    return (line for line in csv.reader(io.StringIO(text, newline="")) if line)
+
+
+def _date_styles(styles: ElementTree.Element) -> set[int]:
+    """Positions of the cell styles that show a number as a date."""
+    own = {int(f.get("numFmtId")): re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode", "")).lower()
+           for f in styles.iter(f"{_MAIN}numFmt")}
+    dates = DATE_FORMATS | {number for number, code in own.items() if "y" in code or "d" in code}
+    return {at for at, style in enumerate(styles.findall(f"{_MAIN}cellXfs/{_MAIN}xf"))
+            if int(style.get("numFmtId", 0)) in dates}
+
+
+def _column_number(reference: str) -> int:
+    number = 0
+    for letter in re.match("[A-Z]+", reference)[0]:
+        number = number * 26 + ord(letter) - 64
+    return number - 1
+
+
+def workbook_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of a workbook's first sheet as text; dates read month/day/year with their time."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        def part(name: str) -> ElementTree.Element:
+            return ElementTree.fromstring(archive.read(name) if name in archive.namelist() else b"<none/>")
+
+        book = part("xl/workbook.xml")
+        targets = {r.get("Id"): r.get("Target") for r in part("xl/_rels/workbook.xml.rels")}
+        target = targets[book.find(f"{_MAIN}sheets/{_MAIN}sheet").get(_RELATION)]
+        sheet = part(target[1:] if target.startswith("/") else f"xl/{target}")
+        shared = ["".join(t.text or "" for t in [*s.findall(f"{_MAIN}t"), *s.findall(f"{_MAIN}r/{_MAIN}t")])
+                  for s in part("xl/sharedStrings.xml")]
+        dates = _date_styles(part("xl/styles.xml"))
+    properties = book.find(f"{_MAIN}workbookPr")
+    late = properties is not None and properties.get("date1904") in ("1", "true")
+    first_day = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
+
+    def text(cell: ElementTree.Element) -> str | None:
+        if cell.get("t") == "inlineStr":
+            return "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
+        value = cell.findtext(f"{_MAIN}v")
+        if value is None:
+            return None
+        if cell.get("t") == "s":
+            return shared[int(value)]
+        if cell.get("t", "n") == "n" and int(cell.get("s", 0)) in dates:
+            return (first_day + dt.timedelta(seconds=round(float(value) * 86400))).strftime("%m/%d/%Y %H:%M:%S")
+        return value
+
+    for row in sheet.iter(f"{_MAIN}row"):
+        found = {_column_number(c.get("r")) if c.get("r") else at: text(c)
+                 for at, c in enumerate(row.findall(f"{_MAIN}c"))}
+        if any(v is not None for v in found.values()):
+            yield [found.get(at) for at in range(max(found) + 1)]
+
+
+READERS: dict[str, Callable] = {"csv": csv_rows, "xlsx": workbook_rows}
+
+
+def route(file_name: str | None) -> str | None:
+    """Kind of a file by the beginning of its name."""
+    return next((kind for kind in KINDS if (file_name or "").lower().startswith(kind)), None)
+
+
+def file_rows(file_name: str, content: bytes | None, columns: dict[str, str]) -> list[tuple]:
+    """(row_no, cells by column name, other cells) of one file; raises ValueError if it can't be read."""
+    reader = READERS.get(file_name.lower().rpartition(".")[2])
+    if reader is None:
+        raise ValueError("unknown file type")
+    try:
+        header, *lines = reader(content or b"")
+    except (ValueError, KeyError, IndexError, AttributeError, TypeError, OverflowError, csv.Error, zlib.error,
+            NotImplementedError, RuntimeError, EOFError, zipfile.BadZipFile, ElementTree.ParseError) as error:
+        raise ValueError("damaged, empty or in another encoding") from error
+    out = []
+    for number, line in enumerate(lines, start=1):
+        known: dict[str, str] = {}
+        other = []
+        for name, value in zip(header, line):
+            if value is None or value in MISSING:
+                continue
+            if name in columns:
+                known.setdefault(columns[name], value)
+            else:
+                other.append({"header": name, "value": value})
+        out.append((number, list(known.items()), other))
+    return out
 
-def _missing_to_null(c: Column) -> Column:
-    return F.when(~F.trim(c).isin(MISSING_TOKENS), c)
 
+def read_uploads(uploads: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every data row of every upload, as text by column name.
 
-def coerce(value: Column, dtype: T.DataType) -> Column:
-    """Text to the declared type; bad text, missing tokens and NaN become null."""
-    text = _missing_to_null(value.cast("string"))
+    ``headers`` gives the column behind each raw header of a kind (kind,
+    header, column_name); cells under other headers go to other_columns.  Each
+    file also has a row numbered 0, whose ``problem`` tells why it gave no
+    rows: 'unrouted', or what made it unreadable.
+    """
+    columns: dict[str, dict[str, str]] = {"campaign": {c: c for c in CAMPAIGN_STATS.names}}
+    for line in headers.select("kind", "header", "column_name").toLocalIterator():
+        columns.setdefault(line["kind"], {})[line["header"]] = line["column_name"]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for upload_id, name, content in zip(*(batch.column(c) for c in ("upload_id", "file_name", "content"))):
+                upload_id, name = upload_id.as_py(), name.as_py()
+                kind, problem, rows = route(name), None, []
+                try:
+                    if kind is None:
+                        problem = "unrouted"
+                    else:
+                        rows = file_rows(name, content.as_py(), columns.get(kind, {}))
+                except ValueError as error:
+                    problem = str(error)
+                rows = [(0, None, None), *rows]
+                for at in range(0, len(rows), CHUNK):
+                    numbers, cells, other = zip(*rows[at:at + CHUNK])
+                    same = [[value] * len(numbers) for value in (upload_id, name, kind, problem)]
+                    yield pa.record_batch([pa.array(v, f.type) for v, f in zip([*same, numbers, cells, other], _ARROW_ROW)],
+                                          schema=_ARROW_ROW)
+
+    return uploads.select("upload_id", "file_name", "content").mapInArrow(parse, ROW)
+
+
+def inventory(rows: DataFrame) -> DataFrame:
+    """Per uploaded file: its kind, the data rows read, and why there are none."""
+    return rows.groupBy("upload_id").agg(F.first("file_name").alias("file_name"), F.first("kind").alias("kind"),
+                                         F.max("row_no").alias("data_rows"), F.first("problem").alias("problem"))
+
+
+def as_type(text: Column, dtype: T.DataType) -> Column:
+    """A cell's text as a date, number or whole number; null where it reads as none."""
     if isinstance(dtype, T.DateType):
-        return F.coalesce(*[F.try_to_date(F.trim(text), fmt) for fmt in DATE_FORMATS])
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        number = F.trim(text).try_cast("double")
-        return F.when(~F.isnan(number), number)
+        def day(pattern: str, *order: int) -> Column:
+            return F.try_to_date(F.concat_ws("-", *[F.regexp_extract(text, pattern, i) for i in order]), "yyyy-M-d")
+        return F.coalesce(day(_ISO_DATE, 1, 2, 3), day(_US_DATE, 3, 1, 2))
+    if isinstance(dtype, T.DoubleType):
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        number = F.trim(text).try_cast("double")
-        return F.when(number == F.floor(number), number).cast(dtype)
+        exact = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,10)"))
+        return F.when(exact == F.floor(exact), exact).try_cast(dtype)
     return text
 
 
-def normalize(raw: DataFrame, kind: str) -> DataFrame:
-    """Rename raw headers, pass unknown columns through, cast to the declared schema."""
-    headers, schema = KINDS[kind]
-    renamed = raw.withColumnsRenamed({c: headers[c] for c in raw.columns if c in headers})
-    known = {f.name: f.dataType for f in schema.fields}
-    cols = [coerce(F.col(f"`{name}`"), known[name]).alias(name) if name in renamed.columns
-            else F.lit(None).cast(dtype).alias(name) for name, dtype in known.items()]
-    extra = [F.col(f"`{c}`") for c in renamed.columns if c not in known]
-    return renamed.select(*cols, *extra)
-
-
-def read_csv_uploads(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-            .option("encoding", "UTF-8").csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_name")))
+def typed_rows(rows: DataFrame, kind: str, fields: list[T.StructField]) -> DataFrame:
+    """Data rows of one kind with the given columns; a column that a file lacks is null."""
+    return rows.where((F.col("kind") == kind) & (F.col("row_no") > 0)).select(
+        "upload_id", "row_no", *[as_type(F.col("cells")[f.name], f.dataType).alias(f.name) for f in fields],
+        "other_columns")
 
 
-_CELL = re.compile(r"([A-Z]+)(\d+)")
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+def boundary_features(uploads: DataFrame) -> DataFrame:
+    """Features of all GeoJSON uploads in the layout of the boundaries table.
 
-
-def _column_index(letters: str) -> int:
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - ord("A") + 1)
-    return index - 1
-
-
-def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Cell values of the first sheet of an .xlsx file, as rows of text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = set(archive.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-            for item in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in item.iter(f"{{{_NS['m']}}}t")))
-        sheets = sorted(n for n in names if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
-        if not sheets:
-            return []
-        sheet = "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else sheets[0]
-        root = ElementTree.fromstring(archive.read(sheet))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for cell in row.findall("m:c", _NS):
-            ref = _CELL.match(cell.get("r", ""))
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = cell.find("m:v", _NS)
-                text = v.text if v is not None else None
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            col = _column_index(ref.group(1)) if ref else len(values)
-            values[col] = text
-        if values:
-            width = max(values) + 1
-            rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-WORKBOOK_ROW = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("row_number", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
-])
-
-
-def _parse_workbooks(batches):
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = workbook_rows(bytes(content))
-            if not rows:
-                continue
-            header = [h if h is not None else f"column_{i}" for i, h in enumerate(rows[0])]
-            name = path.rsplit("/", 1)[-1]
-            for number, row in enumerate(rows[1:], start=1):
-                out.append((name, number, {h: (row[i] if i < len(row) else None) for i, h in enumerate(header)}))
-        yield pd.DataFrame(out, columns=["source_file", "row_number", "cells"])
-
-
-def read_workbook_uploads(spark: SparkSession, paths: list[str], headers: list[str]) -> DataFrame:
-    """Rows of the first sheet of each workbook, with the given header columns."""
-    # The parser is shipped with the task by value, so executors need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    cells = files.mapInPandas(_parse_workbooks, WORKBOOK_ROW)
-    present = F.map_keys("cells")
-    return cells.select(*[F.col("cells")[h].alias(h) for h in headers], "source_file",
-                        F.array_except(present, F.array(*[F.lit(h) for h in headers])).alias("unknown_headers"))
-
-
-def scan_upload_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every uploaded file routed by kind and normalized; ``unrouted`` lists the rest."""
-    files = list_uploads(spark, folder)
-    by_kind: dict[str, list[str]] = {}
-    unrouted = []
-    for path, name in files:
-        kind = route(name)
-        if kind is None:
-            unrouted.append(name)
-        else:
-            by_kind.setdefault(kind, []).append(path)
-    out = {}
-    for kind, paths in by_kind.items():
-        headers, schema = KINDS[kind]
-        expected = list(headers) if headers else [f.name for f in schema.fields]
-        parts = []
-        csvs = [p for p in paths if p.lower().endswith(".csv")]
-        books = [p for p in paths if p.lower().endswith(".xlsx")]
-        if csvs:
-            parts.append(normalize(read_csv_uploads(spark, csvs), kind))
-        if books:
-            parts.append(normalize(read_workbook_uploads(spark, books, expected).drop("unknown_headers"), kind))
-        table = parts[0]
-        for part in parts[1:]:
-            table = table.unionByName(part, allowMissingColumns=True)
-        out[kind] = table
-    out["unrouted"] = spark.createDataFrame([(n,) for n in unrouted], "file_name string")
-    return out
-
-
-def upload_inventory(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per kind and source file, plus one row per unrouted file."""
-    parts = [df.groupBy(F.lit(kind).alias("kind"), F.col("source_file").alias("file_name"))
-             .agg(F.count(F.lit(1)).alias("rows")) for kind, df in tables.items() if kind != "unrouted"]
-    parts.append(tables["unrouted"].select(F.lit("unrouted").alias("kind"), "file_name",
-                                           F.lit(0).cast("bigint").alias("rows")))
-    inventory = parts[0]
-    for part in parts[1:]:
-        inventory = inventory.unionByName(part)
-    return inventory
+    upload_id and feature_no (0-based place in the file) follow its columns;
+    feature_index is unique over all files, in the order of upload_id.
+    """
+    feature = "struct<properties:struct<shapeName:string,shapeLevel:string>,geometry:struct<type:string,coordinates:string>>"
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^﻿", "")
+    files = uploads.where(F.lower("file_name").endswith(".geojson")).select(
+        "upload_id", F.from_json(text, f"struct<type:string,features:array<{feature}>>").alias("map")) \
+        .where("map.type = 'FeatureCollection'")
+    # One row for each file, not for each feature.
+    sizes = files.select("upload_id", F.greatest(F.size("map.features"), F.lit(0)).alias("size"))
+    before = sizes.select(F.col("upload_id").alias("file"), F.expr(
+        "sum(size) over (order by upload_id rows between unbounded preceding and current row) - size").alias("before"))
+    features = files.select("upload_id", F.posexplode("map.features").alias("feature_no", "feature"))
+    return features.join(before, features.upload_id == before.file).select(
+        (F.col("before") + F.col("feature_no")).cast("int").alias("feature_index"),
+        *[F.col(f"feature.{f.name}").cast(f.dataType).alias(f.name) for f in BOUNDARIES.fields[1:]],
+        "upload_id", "feature_no")
