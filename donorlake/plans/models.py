@@ -11,7 +11,7 @@ from donorlake.operators import eligibility, model as ml, peers
 from donorlake.operators.segments import group_professions as attach_groups
 from donorlake.plans.analytics import peer_centres
 from donorlake.plans.jobs import candidates
-from donorlake.plans.store import store_path
+from donorlake.plans.store import materialize, store_path
 from donorlake.schema import CLASS_ORDER, DEFAULT_AS_OF, LABEL_ELIGIBLE, LABEL_TEMPORARY
 from donorlake.sources.tables import read_table, table_path
 
@@ -147,7 +147,30 @@ def screen_candidates_batch(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 def rebalance_training_set(spark, data_dir):
-    """The training split rebalanced: eligible rows undersampled, minorities oversampled."""
-    labelled = grouped(spark, data_dir).where(F.col("eligibility").isNotNull())
-    train = labelled.where(ml.split_unit() < ml.TRAIN_FRACTION)
-    return ml.rebalance(train)
+    """The training split with classes of equal size, written once per version of the inputs."""
+    return materialize(spark, "balanced_training", [table_path(data_dir, t) for t in MODEL_INPUTS],
+                       lambda: ml.rebalance(ml.split(grouped(spark, data_dir))[0]))
+
+
+def compare_balanced_training(spark, data_dir):
+    """Held-out quality per class of the stored model and of the same model fitted on the rebalanced rows.
+
+    The second model is stored beside the first.
+    """
+    labelled = grouped(spark, data_dir)
+    original, holdout = ml.split(labelled)
+    balanced = rebalance_training_set(spark, data_dir)
+    path = f"{model_path(spark, data_dir)}-balanced"
+    if not ml.EligibilityModel.exists(spark, path):
+        saved_model(spark, data_dir).refitted(balanced).save(spark, path)
+    out = None
+    for name, model, rows in (("original", saved_model(spark, data_dir), original),
+                              ("rebalanced", ml.EligibilityModel.load(spark, path), balanced)):
+        sizes = ml.label_sizes(rows)
+        sizes = {label: sizes.get(label, 0) for label in CLASS_ORDER} | {"macro": sum(sizes.values())}
+        used = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("class_label")]
+        scores = ml.evaluate(model, holdout).select(
+            F.lit(name).alias("training_set"), "class_label", used.cast("bigint").alias("training_rows"), "support",
+            "precision", "recall", "f1", "roc_auc")
+        out = scores if out is None else out.unionByName(scores)
+    return out

@@ -21,7 +21,7 @@ from donorlake.sources.tables import (delete_own_path, fingerprint, path_exists,
 
 # Raised whenever the logic behind a stored table, fit or model changes, so a
 # new release never reads what an older one wrote.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def store_path(spark: SparkSession, kind: str, name: str, inputs: list[str]) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlake.operators import model as ml
 from donorlake.plans import analytics, jobs, models
+from donorlake.schema import CLASS_ORDER
 
 
 @pytest.fixture(scope="module")
@@ -87,18 +88,30 @@ def test_report_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas and all("hemoglobin_level" not in s and "profession" not in s for s in schemas)
 
 
-def test_rebalancing_moves_every_class_toward_the_middle_size(spark, small_dir):
+def test_split_takes_four_fifths_of_each_label(spark):
+    rows = spark.range(1003).select(F.col("id").alias("candidate_id"), F.when(F.col("id") < 7, "a").when(
+        F.col("id") < 1000, "b").alias("eligibility"))
+    train, held = ml.split(rows)
+    assert ml.label_sizes(train) == {"a": 6, "b": 794} and ml.label_sizes(held) == {"a": 1, "b": 199}
+
+
+def test_rebalanced_classes_are_equal_and_new_rows_lie_between_two_real_ones(spark, small_dir):
+    train, _ = ml.split(models.grouped(spark, small_dir))
     out = models.rebalance_training_set(spark, small_dir)
-    labelled = models.grouped(spark, small_dir).where(F.col("eligibility").isNotNull())
-    before = {r["eligibility"]: r["count"] for r in labelled.where(ml.split_unit() < ml.TRAIN_FRACTION)
-              .groupBy("eligibility").count().collect()}
-    after = {r["eligibility"]: r["count"] for r in out.groupBy("eligibility").count().collect()}
-    target = sorted(before.values())[len(before) // 2]
-    for label, n in before.items():
-        if n > target:
-            assert after[label] < n
-        elif n < target:
-            assert n <= after[label] <= 2 * target
-    real = out.where(~F.col("synthetic")).groupBy("eligibility").agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
-    fake = out.where(F.col("synthetic")).join(real, "eligibility")
-    assert fake.where((F.col("age") < F.col("lo") - 1e-9) | (F.col("age") > F.col("hi") + 1e-9)).count() == 0
+    target = sorted(ml.label_sizes(train).values())[1]
+    assert set(ml.label_sizes(out).values()) == {target}
+    made = out.where("synthetic").alias("s").join(train.alias("a"), "candidate_id") \
+        .join(train.alias("b"), F.col("s.neighbour_id") == F.col("b.candidate_id"))
+    assert made.count() == out.where("synthetic").count() > 0
+    assert made.where("s.height is null").count() > 0
+    weight = [F.col(f"{x}.weight") for x in "sab"]
+    assert made.where((weight[0] < F.least(*weight[1:]) - 1e-9) | (weight[0] > F.greatest(*weight[1:]) + 1e-9)
+                      | (F.col("a.eligibility") != F.col("b.eligibility"))).count() == 0
+
+
+def test_comparison_scores_both_models_on_the_same_rows(spark, small_dir, saved):
+    rows = {(r["training_set"], r["class_label"]): r for r in models.compare_balanced_training(spark, small_dir).collect()}
+    assert len(rows) == 8
+    for label in [*CLASS_ORDER, "macro"]:
+        assert rows["original", label]["support"] == rows["rebalanced", label]["support"]
+    assert len({rows["rebalanced", label]["training_rows"] for label in CLASS_ORDER}) == 1
