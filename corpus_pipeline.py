@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from donorlake.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from donorlake.llm.shared import stored
 
+# Documents that share so many percent of their shingles teach a model the same text twice.
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; null and empty texts stay."""
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of each repeated row."""
-    spare = near_duplicates.near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
+    spare = near_duplicates.near_duplicates(docs.select("doc_id", "text"), NEAR_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(_all(docs))
 
 

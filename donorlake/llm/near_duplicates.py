@@ -35,7 +35,6 @@ SKETCH = 128
 # Overlaps and estimates from sketches may miss the true figure by this many
 # standard errors, about twice in a thousand million pairs.
 ERRORS = 6
-_SHARE = MIN_PERCENT / 100
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -86,53 +85,55 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         .mapInArrow(_sketch_batches, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, sketch array<bigint>")
 
 
-def overlap_needed(size: Column) -> Column:
+def overlap_needed(size: Column, percent: int) -> Column:
     """Retained values that a document shares with any other over the threshold."""
-    error = F.sqrt(SKETCH * _SHARE * (1 - _SHARE) * F.greatest(1 - SKETCH * _SHARE / size, F.lit(0.0)))
-    return F.greatest(F.least(F.ceil(size * MIN_PERCENT / 100), F.floor(SKETCH * _SHARE - ERRORS * error)),
+    share = percent / 100
+    error = F.sqrt(SKETCH * share * (1 - share) * F.greatest(1 - SKETCH * share / size, F.lit(0.0)))
+    return F.greatest(F.least(F.ceil(size * percent / 100), F.floor(SKETCH * share - ERRORS * error)),
                       F.lit(1)).cast("int")
 
 
-def _needed(x: str, y: str) -> Column:
+def _needed(x: str, y: str, percent: int) -> Column:
     """Retained values that this pair shares if it is at the threshold.
 
     Sets of m and n shingles then have (m + n) * t / (1 + t) in common.
     """
     m, n = F.col(f"{x}.n"), F.col(f"{y}.n")
     larger = F.greatest(m, n)
-    part = (m + n) * (_SHARE / (1 + _SHARE)) / larger
+    part = (m + n) * (percent / (100 + percent)) / larger
     error = F.sqrt(part * F.greatest(1 - part, F.lit(0.0)) * SKETCH * F.greatest(1 - SKETCH / larger, F.lit(0.0)))
     return F.least(larger, F.lit(SKETCH)) * part - ERRORS * error - 1e-6
 
 
-def _can_meet(x: str, y: str) -> Column:
+def _can_meet(x: str, y: str, percent: int) -> Column:
     """Whether two members of a list can reach the threshold, by sizes and rarer values."""
     m, n = F.col(f"{x}.n"), F.col(f"{y}.n")
     left = F.least(F.least(m, F.lit(SKETCH)) - F.col(f"{x}.rarer"), F.least(n, F.lit(SKETCH)) - F.col(f"{y}.rarer"))
-    return (F.least(m, n) * 100 >= F.greatest(m, n) * MIN_PERCENT) & (left >= _needed(x, y))
+    return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & (left >= _needed(x, y, percent))
 
 
-def _overlap(x: str, y: str) -> Column:
-    return F.size(F.array_intersect(f"{x}.sketch", f"{y}.sketch")) >= _needed(x, y)
+def _overlap(x: str, y: str, percent: int) -> Column:
+    return F.size(F.array_intersect(f"{x}.sketch", f"{y}.sketch")) >= _needed(x, y, percent)
 
 
-def _resembles(x: str, y: str) -> Column:
+def _resembles(x: str, y: str, percent: int) -> Column:
     """Whether the resemblance estimated from the union's sketch can reach the threshold."""
+    share = percent / 100
     m, n = F.col(f"{x}.n"), F.col(f"{y}.n")
     union = F.slice(F.sort_array(F.array_union(f"{x}.sketch", f"{y}.sketch")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect(f"{x}.sketch", f"{y}.sketch"), union))
-    unseen = F.greatest(1 - SKETCH * (1 + _SHARE) / (m + n), F.lit(0.0))
-    slack = F.sqrt(unseen * (_SHARE * (1 - _SHARE) / SKETCH)) * ERRORS
-    return shared >= F.size(union) * (_SHARE - slack) - 1e-6
+    unseen = F.greatest(1 - SKETCH * (1 + share) / (m + n), F.lit(0.0))
+    slack = F.sqrt(unseen * (share * (1 - share) / SKETCH)) * ERRORS
+    return shared >= F.size(union) * (share - slack) - 1e-6
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the sketches of their unions let pass."""
     return pairs.join(nodes.alias("x"), F.col("a") == F.col("x.rep")) \
-        .join(nodes.alias("y"), (F.col("b") == F.col("y.rep")) & _resembles("x", "y")).select("a", "b")
+        .join(nodes.alias("y"), (F.col("b") == F.col("y.rep")) & _resembles("x", "y", percent)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets meet the threshold.
 
     The sets' hashes cut to 16 bits bound the overlap from above at a quarter
@@ -148,13 +149,13 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         most = F.size(F.array_intersect("x", "y")) + F.least(F.col("m") - F.size("x"), F.col("n") - F.size("y"))
         side = lambda key, size, name: sets.select(F.col("doc_id").alias(key), F.col("n").alias(size), F.col(column).alias(name))
         return pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b").withColumn("shared", most) \
-            .where(F.col("shared") * 100 >= MIN_PERCENT * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
+            .where(F.col("shared") * 100 >= percent * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
 
     return alike(stored(alike(pairs, "short"), "pairs"), "grams")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Components of documents linked by a shingle resemblance of 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """Components of documents linked by a shingle resemblance of ``percent`` or more.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns doc_id,
     n_shingles, component_id (smallest id reachable) and kept (true for that
@@ -171,16 +172,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = values.join(often, "value").groupBy("rep", "n") \
         .agg(F.sort_array(F.collect_list(F.struct("often", "value"))).alias("met")) \
         .withColumn("alone", F.least("n", F.lit(SKETCH)) - F.size("met")) \
-        .withColumn("room", F.size("met") - overlap_needed(F.col("n")) + 1).where("room > 0")
+        .withColumn("room", F.size("met") - overlap_needed(F.col("n"), percent) + 1).where("room > 0")
     lists = stored(met.select("rep", "n", "alone", F.posexplode(F.expr("slice(met, 1, room)")).alias("at", "m"))
                    .select("rep", "n", (F.col("alone") + F.col("at")).alias("rarer"), F.col("m.value").alias("value")),
                    "lists")
     nodes = classes.select("rep", "n", "sketch")
 
     lead = lists.groupBy("value").agg(F.min(F.struct("rarer", "rep", "n")).alias("x")).select("value", "x.*")
-    stars = lists.alias("y").join(lead.alias("x"), "value").where((F.col("x.rep") != F.col("y.rep")) & _can_meet("x", "y")) \
+    stars = lists.alias("y").join(lead.alias("x"), "value").where((F.col("x.rep") != F.col("y.rep")) & _can_meet("x", "y", percent)) \
         .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    links = stored(_verified(_likely(stars, nodes), docs), "links")
+    links = stored(_verified(_likely(stars, nodes, percent), docs, percent), "links")
     parts = components(links)
 
     own = stored(lists.join(parts, lists.rep == parts.node, "left")
@@ -190,9 +191,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = open_lists.alias("x").join(
         open_lists.alias("y"),
         (F.col("x.value") == F.col("y.value")) & (F.col("x.part") < F.col("y.part"))
-        & _can_meet("x", "y") & _overlap("x", "y")) \
+        & _can_meet("x", "y", percent) & _overlap("x", "y", percent)) \
         .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    parts = components(links.unionAll(_verified(_likely(rest, nodes), docs)))
+    parts = components(links.unionAll(_verified(_likely(rest, nodes, percent), docs, percent)))
 
     linked = classes.join(parts, classes.rep == parts.node, "left") \
         .select("d1", "d2", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))

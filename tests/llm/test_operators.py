@@ -75,6 +75,14 @@ def test_near_duplicates_link_copies_and_edits_only(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_threshold_is_lower_in_the_pipeline(spark):
+    text = words(70, 204)
+    edited = [f"new{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(text)]  # 180 of 220 shingles shared: 0.82
+    pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(pair).collect()} == {1, 2}
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, pair, "").collect()] == [1]
+
+
 def test_passages_are_found_inside_different_documents(docs, empty):
     pairs = passages.near_passages(docs.where("doc_id <> 4 or doc_id is null")).collect()
     found = {(r.a, r.b): r for r in pairs}[24, 23]
