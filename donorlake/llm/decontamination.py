@@ -1,11 +1,11 @@
 """Benchmark items that leaked into training documents, also paraphrased or edited.
 
-1. Three-word runs of the items are counted over all documents.  An item's
-   seeds are its rare runs; wordings that any text may have seed nothing.
-2. Wherever a document holds a seed, the words around it are cut out as a
-   passage.  Equal passages, as in copies of a page, are aligned once.
-3. Passages meet the items whose seeds they hold, and Smith-Waterman alignment
-   over words scores them: inserted, lost and exchanged words cost a little.
+1. Every three-word run of an item is a seed, however common it is.
+2. Wherever a document holds seeds of an item, the words around them are a
+   passage.  Its words that the item also has bound the score from above, which
+   settles most passages that share no more than a common wording.
+3. Smith-Waterman alignment over words scores the others: inserted, lost and
+   exchanged words cost a little.
 
 Words are compared in lower case without punctuation.
 """
@@ -24,14 +24,12 @@ from donorlake.llm.shared import stored
 from donorlake.llm.words import run_hashes, split_words, word_hashes
 
 SEED_WORDS = 3
-# A run is a seed if it is at most so many times as frequent as the rarer quarter of its item's runs.
-RARE = 4
 MARGIN = 60
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The alignment must reach this part of an exact copy of the item, or of so many words of a longer one.
 MIN_SCORE, ENOUGH_WORDS = 0.5, 50
-# Runs that one scan of the documents looks for; more of them take more scans.
-SCAN_RUNS = 1_000_000
+# Item words that one scan of the documents looks for; more of them take more scans.
+SCAN_WORDS = 1_000_000
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,62 +41,6 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": batch.column("item_id"), "item": pa.array(lists, pa.list_(pa.int64()))})
 
 
-def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, runs = [], []
-        for item_id, words in zip(batch.column("item_id").to_pylist(), batch.column("item").to_pylist()):
-            own = np.unique(run_hashes(np.array(words, np.int64).view(np.uint64), min(SEED_WORDS, max(1, len(words)))))
-            ids += [item_id] * len(own)
-            runs.append(own.view(np.int64))
-        yield pa.record_batch({"item_id": pa.array(ids, pa.int64()),
-                               "run": pa.array(np.concatenate(runs) if runs else np.zeros(0, np.int64))})
-
-
-def _hits(column: pa.Array, sought: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (first row, word hashes, row bounds, positions of sought runs) for slices of the texts."""
-    for words in split_words(column, marks=False):
-        hashes = word_hashes(words)
-        runs = run_hashes(hashes, SEED_WORDS)
-        at = np.minimum(np.searchsorted(sought, runs), len(sought) - 1)
-        hit = np.flatnonzero(sought[at] == runs)
-        row = np.searchsorted(words.bounds, hit, side="right") - 1
-        yield words.first, hashes, words.bounds, hit[hit + SEED_WORDS <= words.bounds[row + 1]]
-
-
-def _counter(sought: np.ndarray) -> Callable:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(sought), dtype=np.int64)
-        for batch in batches:
-            for _, hashes, _, hit in _hits(batch.column("text"), sought):
-                if len(hit):
-                    runs = run_hashes(hashes, SEED_WORDS)[hit]
-                    totals += np.bincount(np.searchsorted(sought, runs), minlength=len(sought))
-        found = np.flatnonzero(totals)
-        yield pa.record_batch({"run": pa.array(sought[found].view(np.int64)), "times": pa.array(totals[found])})
-    return count
-
-
-def _cutter(sought: np.ndarray) -> Callable:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            docs, starts, passages, seeds = [], [], [], []
-            for first, hashes, bounds, hit in _hits(batch.column("text"), sought):
-                row = np.searchsorted(bounds, hit, side="right") - 1
-                parts = np.flatnonzero((np.diff(hit) > 2 * MARGIN) | (np.diff(row) > 0)) + 1
-                for own in np.split(hit, parts) if len(hit) else []:
-                    r = int(np.searchsorted(bounds, own[0], side="right")) - 1
-                    a, b = max(own[0] - MARGIN, bounds[r]), min(own[-1] + SEED_WORDS + MARGIN, bounds[r + 1])
-                    docs.append(ids[first + r])
-                    starts.append(int(a - bounds[r]))
-                    passages.append(hashes[a:b].view(np.int64))
-                    seeds.append(np.unique(run_hashes(hashes[a:b], SEED_WORDS)[own - a]).view(np.int64))
-            yield pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()),
-                                   "passage": pa.array(passages, pa.list_(pa.int64())),
-                                   "seeds": pa.array(seeds, pa.list_(pa.int64()))})
-    return cut
-
-
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     """Best local alignment of two word lists (Smith and Waterman 1981): score and end in the passage.
 
@@ -118,25 +60,59 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores, ends = [], []
-        for passage, item in zip(batch.column("passage"), batch.column("item")):
-            words = item.values.to_numpy()
-            best, end = align(passage.values.to_numpy(), words)
-            scores.append(min(1.0, best / (MATCH * min(len(words), ENOUGH_WORDS))))
-            ends.append(end)
-        yield pa.record_batch({"p1": batch.column("p1"), "p2": batch.column("p2"), "item_id": batch.column("item_id"),
-                               "score": pa.array(scores, pa.float64()), "end": pa.array(ends, pa.int64())})
-
-
-def _blocks(runs: DataFrame) -> Iterator[np.ndarray]:
-    """The runs in sorted arrays of about ``SCAN_RUNS``, one at a time."""
-    parts = max(1, -(-runs.count() // SCAN_RUNS))
+def _can_score(passage: np.ndarray, item: np.ndarray, least: float) -> bool:
+    """Whether an alignment may reach ``least``, as if the item's words came in the passage's order."""
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))])
+    return bool((sums - np.minimum.accumulate(sums)).max() >= least)
+
+
+def _finder(ids: list[int], items: list[np.ndarray]) -> Callable:
+    """Scores the passages of each text that hold seeds of these items."""
+    runs = [np.unique(run_hashes(item, SEED_WORDS)) for item in items]
+    owners = np.repeat(np.arange(len(items)), [len(r) for r in runs])
+    order = np.argsort(np.concatenate(runs), kind="stable")
+    owners = owners[order]
+    sought, first_owner, n_owners = np.unique(np.concatenate(runs)[order], return_index=True, return_counts=True)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, out = batch.column("doc_id").to_pylist(), []
+            for words in split_words(batch.column("text"), marks=False):
+                hashes, bounds = word_hashes(words), words.bounds
+                found = run_hashes(hashes, SEED_WORDS)
+                run = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
+                hit = np.flatnonzero(sought[run] == found)
+                row = np.searchsorted(bounds, hit, side="right") - 1
+                inside = hit + SEED_WORDS <= bounds[row + 1]
+                hit, row = hit[inside], row[inside]
+                # One entry for each item that has the run, by item and position.
+                n = n_owners[run[hit]]
+                owner = owners[np.repeat(first_owner[run[hit]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                hit, row = np.repeat(hit, n), np.repeat(row, n)
+                order = np.lexsort((hit, owner))
+                hit, row, owner = hit[order], row[order], owner[order]
+                parts = np.flatnonzero((np.diff(owner) > 0) | (np.diff(row) > 0) | (np.diff(hit) > 2 * MARGIN)) + 1
+                for low, high in zip([0, *parts], [*parts, len(hit)]) if len(hit) else []:
+                    r, item = row[low], items[owner[low]]
+                    start = max(hit[low] - MARGIN, bounds[r])
+                    passage = hashes[start:min(hit[high - 1] + SEED_WORDS + MARGIN, bounds[r + 1])]
+                    full = MATCH * min(len(item), ENOUGH_WORDS)
+                    if _can_score(passage, item, MIN_SCORE * full):
+                        score, end = align(passage, item)
+                        if score >= MIN_SCORE * full:
+                            out.append((doc_ids[words.first + r], ids[owner[low]], min(1.0, score / full), int(start - bounds[r]) + end))
+            yield pa.record_batch({name: pa.array([o[i] for o in out], pa.float64() if name == "score" else pa.int64())
+                                   for i, name in enumerate(["doc_id", "item_id", "score", "end_word"])})
+    return find
+
+
+def _blocks(items: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and words of the items, about ``SCAN_WORDS`` words at a time; an item is never split."""
+    parts = -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) // SCAN_WORDS)
     for part in range(parts):
-        own = runs.where(F.pmod(F.col("run"), F.lit(parts)) == part).toPandas()["run"].to_numpy(dtype=np.int64)
+        own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(parts)) == part).toPandas()
         if len(own):
-            yield np.sort(own.view(np.uint64))
+            yield own["item_id"].tolist(), [np.array(words, np.int64).view(np.uint64) for words in own["item"]]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -146,34 +122,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     is 1 for an exact copy and at least ``MIN_SCORE``; end_word is where the
     copy ends.  Null and empty texts match nothing, nor do items under three words.
     """
-    spark = docs.sparkSession
+    schema = "doc_id long, item_id long, score double, end_word long"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
                    .distinct().mapInArrow(_word_rows, "item_id long, item array<long>")
-                   .where(F.size("item") >= SEED_WORDS), "items")
-    runs = stored(items.mapInArrow(_run_rows, "item_id long, run long"), "runs")
-    result = spark.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
-    counts = [texts.select("text").mapInArrow(_counter(own), "run long, times long") for own in _blocks(runs.select("run").distinct())]
-    if not counts:
-        return result
-    times = reduce(DataFrame.unionAll, counts).groupBy("run").agg(F.sum("times").alias("times"))
-    seen = runs.join(times, "run")
-    usual = seen.groupBy("item_id").agg(F.percentile("times", F.lit(0.25)).alias("usual"))
-    seeds = stored(seen.join(usual, "item_id").where(F.col("times") <= RARE * F.col("usual")).select("item_id", "run"), "seeds")
-    cuts = [texts.mapInArrow(_cutter(own), "doc_id long, start long, passage array<long>, seeds array<long>")
-            for own in _blocks(seeds.select("run").distinct())]
-    if not cuts:
-        return result
-    found = stored(reduce(DataFrame.unionAll, cuts).withColumns(
-        {"p1": F.xxhash64("passage"), "p2": F.hash("passage")}), "passages")
-    distinct = found.groupBy("p1", "p2").agg(F.first("passage").alias("passage"), F.first("seeds").alias("seeds"))
-    pairs = distinct.select("p1", "p2", F.explode("seeds").alias("run")).join(seeds, "run") \
-        .select("p1", "p2", "item_id").distinct()
-    scored = pairs.join(distinct.drop("seeds"), ["p1", "p2"]).join(items, "item_id") \
-        .mapInArrow(_aligned, "p1 long, p2 int, item_id long, score double, end long").where(F.col("score") >= MIN_SCORE)
-    best = found.select("doc_id", "start", "p1", "p2").join(scored, ["p1", "p2"]) \
-        .groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (F.col("start") + F.col("end")).alias("end_word"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.score", "best.end_word")
+                   .where((F.size("item") >= SEED_WORDS) & F.col("item_id").isNotNull()), "items")
+    found = [texts.mapInArrow(_finder(*own), schema) for own in _blocks(items)]
+    if not found:
+        return docs.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id") \
+        .agg(F.max(F.struct("score", "end_word")).alias("best")).select("doc_id", "item_id", "best.score", "best.end_word")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

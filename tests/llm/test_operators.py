@@ -102,6 +102,16 @@ def test_benchmark_copies_are_found_also_when_edited(spark, docs, empty):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_many_edited_benchmark_copies_are_all_found(spark):
+    item = words(80, 40)
+    edited = [f"other{i}" if i % 8 == 7 else w for i, w in enumerate(item)]
+    texts = {0: item, 1: words(81, 90)} | {i: words(100 + i, 50) + edited + words(200 + i, 50) for i in range(2, 14)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(words(82, 40)))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.contaminated(docs, items).collect()}
+    assert set(found) == set(texts) - {1} and found[0] == 1.0 and all(found[i] > 0.8 for i in range(2, 14))
+
+
 def test_alignment_score():
     assert decontamination.align(np.array([9, 1, 2, 3, 9]), np.array([1, 2, 3])) == (6, 4)
     assert decontamination.align(np.array([1, 2, 8, 3, 4]), np.array([1, 2, 3, 4])) == (7, 5)
