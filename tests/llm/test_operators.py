@@ -112,6 +112,14 @@ def test_many_edited_benchmark_copies_are_all_found(spark):
     assert set(found) == set(texts) - {1} and found[0] == 1.0 and all(found[i] > 0.8 for i in range(2, 14))
 
 
+def test_benchmark_items_of_several_scans_are_found_in_one_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SCAN_WORDS", 10)
+    items = [(i, " ".join(words(90 + i, 3))) for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(t for _, t in items))], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.item_id, r.score) for r in found} == {(i, 1.0) for i in range(12)}
+
+
 def test_alignment_score():
     assert decontamination.align(np.array([9, 1, 2, 3, 9]), np.array([1, 2, 3])) == (6, 4)
     assert decontamination.align(np.array([1, 2, 8, 3, 4]), np.array([1, 2, 3, 4])) == (7, 5)
