@@ -91,6 +91,22 @@ def test_passages_are_found_inside_different_documents(docs, empty):
     assert passages.near_passages(empty).count() == 0
 
 
+def test_same_filling_of_a_widespread_form_is_found(spark):
+    form = words(300, 60)
+
+    def filled(doc_id: int, filling: int) -> tuple[int, str]:
+        own = [f"x{filling}" if i == 20 else f"y{filling}" if i == 40 else w for i, w in enumerate(form)]
+        return doc_id, " ".join(words(1000 + doc_id, 60) + own + words(2000 + doc_id, 60))
+
+    texts = [filled(i, i) for i in range(40)] + [filled(i, i // 2 + 100) for i in range(40, 80)]
+    pairs = passages.near_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {i for r in pairs for i in (r.a, r.b)} == set(range(40, 80))
+    assert all(r.a // 2 == r.b // 2 for r in pairs)
+    for i in range(40, 80):
+        spans = [(r.a_first, r.a_end) if r.a == i else (r.b_first, r.b_end) for r in pairs if i in (r.a, r.b)]
+        assert set(range(60, 120)) == {w for first, end in spans for w in range(first, end)}
+
+
 def test_benchmark_copies_are_found_also_when_edited(spark, docs, empty):
     exact, changed = words(7, 127)[10:50], words(8, 128)[20:60]
     changed[10], changed[25:27] = "new", ["x"]
