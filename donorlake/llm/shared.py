@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlake.session import work_dir
+from donorlake.sources.tables import delete_own_path
+
+_WRITTEN: set[str] = set()  # folders that this run wrote
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -17,8 +20,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     reach, so a lost executor costs no recomputation of what came before.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/corpus/{folder}"
     df.write.parquet(path)
+    _WRITTEN.add(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -27,6 +32,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def discard(df: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this run and that nothing reads any more."""
+    for path in {name.rsplit("/", 1)[0] for name in df.inputFiles()}:
+        if path.rsplit("/", 1)[-1] in _WRITTEN:
+            _WRITTEN.remove(path.rsplit("/", 1)[-1])
+            delete_own_path(df.sparkSession, path)
+
+
+def listed_spans(spans: Column, kinds: list[str]) -> Column:
+    """An array of spans (start, kind, stop) as text: kind:start:stop, joined by commas."""
+    name = lambda s: F.element_at(F.array(*map(F.lit, kinds)), s["kind"] + 1)
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["stop"])), ",")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the graph with edges (a, b).
 
