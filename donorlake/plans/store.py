@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlake.session import work_dir
-from donorlake.sources.tables import (delete_own_path, fingerprint, path_exists,
-                                      rename_path)
+from donorlake.sources.tables import (delete_own_path, fingerprint, path_digest,
+                                      path_exists, rename_path)
 
 
 # Raised whenever the logic behind a stored table, fit or model changes, so a
@@ -28,6 +28,11 @@ def store_path(spark: SparkSession, kind: str, name: str, inputs: list[str]) ->
     return f"{work_dir(spark)}/donorlake-v{STORE_VERSION}/{kind}/{name}-{fingerprint(spark, inputs)}"
 
 
+def lasting_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """A place for what grows with ``source``: it depends on the source's path, not on its files."""
+    return f"{work_dir(spark)}/donorlake-v{STORE_VERSION}/{kind}/{name}-{path_digest(spark, source)}"
+
+
 def materialize(spark: SparkSession, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Return the stored table ``name`` for these inputs, building it if absent."""

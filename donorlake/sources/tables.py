@@ -51,6 +51,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def path_digest(spark: SparkSession, path: str) -> str:
+    """A short digest of the path alone."""
+    hpath, fs = _hadoop_fs(spark, path)
+    return hashlib.sha1(str(hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory())).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

@@ -1,13 +1,13 @@
-"""Exactly-once appends from a file stream into a keyed parquet table.
-
-Each micro-batch is normalized, reduced to one row per key, stripped of
-keys the table already holds (an anti-join against the table's key column,
-read with column pruning) and written to its own ``batch_id=N`` folder with
-overwrite.  A batch replayed after a failure overwrites its own folder and
-ignores it in the anti-join, so a restart neither loses nor repeats rows;
-progress is kept in the stream checkpoint.  Rows are never dropped for
-lateness: no watermark applies, and state is the table itself rather than an
-ever-growing de-duplication state store.
+"""Exactly-once appends from a file stream into one growing table.
+
+The stream remembers which files it has read and, in Spark's state store, which
+keys it has passed on.  Both lie in a checkpoint folder that belongs to the input's
+path, so a later run reads new files only and drops copies of rows that any earlier
+run took in.  The table itself is a streaming file sink: a batch that breaks off
+leaves no rows in it, and a replayed one adds none twice.  Rows are never dropped
+for lateness.
+
+Logs grow by new files.  A file that is rewritten under its old name counts as read.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from donorlake.plans.store import store_path
+from donorlake.plans.store import lasting_path
 from donorlake.sources.tables import is_folder, path_exists, table_path
 
-BATCH_COLUMN = "batch_id"
+# Keeps keys on local disk and in the checkpoint folder instead of executor memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType,
@@ -35,48 +36,40 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, schema: StructTy
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)  # streams read folders only
 
 
-def keyed_append(sink: str, key: str, prepare: Callable[[DataFrame, int], DataFrame]):
-    """A ``foreachBatch`` writer that appends only keys the sink does not hold yet."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = prepare(batch, batch_id)
-        if path_exists(spark, sink):
-            # The declared schema also reads a sink whose first batch broke off before any file was written.
-            stored = StructType([*rows.schema.fields, StructField(BATCH_COLUMN, LongType())])
-            held = (spark.read.schema(stored).parquet(sink).where(F.col(BATCH_COLUMN) < batch_id).select(key))
-            rows = rows.join(held, key, "left_anti")
-        rows.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
-
-    return write
-
-
-def run_keyed_stream(stream: DataFrame, sink: str, checkpoint: str, key: str,
-                     prepare: Callable[[DataFrame, int], DataFrame]) -> None:
-    """Drain everything available now, then stop."""
-    query = (stream.writeStream.foreachBatch(keyed_append(sink, key, prepare))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def drain(stream: DataFrame, sink: str, checkpoint: str) -> int:
+    """Append everything available now to the table at ``sink``; returns how many rows were read."""
+    spark = stream.sparkSession
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        query = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
+            .trigger(availableNow=True).start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
-
-
-def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(sink).select(*columns)
+    return sum(p.numInputRows for p in query.recentProgress)
 
 
 def stream_locations(spark: SparkSession, name: str, data_dir: str, table: str) -> tuple[str, str]:
-    base = store_path(spark, "streams", name, [table_path(data_dir, table)])
+    """The table and the checkpoint of a stream, the same for as long as its input stays in place."""
+    base = lasting_path(spark, "streams", name, table_path(data_dir, table))
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def intake_stream(spark: SparkSession, data_dir: str, name: str, table: str, schema: StructType, key: str,
-                  normalize: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
-    """Run one intake stream to completion and return the table it appends to."""
+def appended(stream: DataFrame, name: str, data_dir: str, table: str) -> DataFrame:
+    """Drain a stream into its table and return the whole table."""
+    spark = stream.sparkSession
     sink, checkpoint = stream_locations(spark, name, data_dir, table)
+    drain(stream, sink, checkpoint)
+    if not path_exists(spark, f"{sink}/_spark_metadata"):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(sink)
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return normalize(batch).dropDuplicates([key])
 
-    run_keyed_stream(file_stream(spark, data_dir, table, schema), sink, checkpoint, key, prepare)
-    if not path_exists(spark, sink):
-        return normalize(spark.createDataFrame([], schema)).select(*columns)
-    return read_sink(spark, sink, columns)
+def intake_stream(spark: SparkSession, data_dir: str, name: str, table: str, schema: StructType, key: str,
+                  normalize: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
+    """Take in what is new in a log, one row for each key, and return the table it appends to."""
+    rows = normalize(file_stream(spark, data_dir, table, schema)).dropDuplicates([key]).select(*columns)
+    return appended(rows, name, data_dir, table)

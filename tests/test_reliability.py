@@ -10,7 +10,7 @@ from donorlake.operators import clean
 from donorlake.operators.requests import parse_requests
 from donorlake.schema import REGISTRATIONS
 from donorlake.sources.tables import read_table, rename_path
-from donorlake.streaming.intake import BATCH_COLUMN, file_stream, run_keyed_stream
+from donorlake.streaming.intake import drain, file_stream
 
 
 def test_stream_reads_file_and_folder_and_restarts_after_a_broken_first_batch(spark, small_dir, tmp_path):
@@ -19,9 +19,9 @@ def test_stream_reads_file_and_folder_and_restarts_after_a_broken_first_batch(sp
     keys = table.select("registration_id").distinct().count()
     for i, data_dir in enumerate((small_dir, str(tmp_path))):
         sink = tmp_path / f"sink{i}"
-        (sink / f"{BATCH_COLUMN}=0").mkdir(parents=True)  # as a crash in the first batch leaves it
-        run_keyed_stream(file_stream(spark, data_dir, "registrations", REGISTRATIONS), str(sink), str(tmp_path / f"log{i}"),
-                         "registration_id", lambda batch, _: batch.dropDuplicates(["registration_id"]))
+        table.limit(7).write.parquet(str(sink))  # as a crash in the first batch leaves it: files, but no record of them
+        drain(file_stream(spark, data_dir, "registrations", REGISTRATIONS).dropDuplicates(["registration_id"]), str(sink),
+              str(tmp_path / f"log{i}"))
         assert spark.read.parquet(str(sink)).count() == keys
 
 
