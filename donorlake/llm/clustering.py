@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorlake.llm.shared import discard, stored
@@ -183,9 +183,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding with its cluster, its distance and how tight the clusters are."""
     found, centroids = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     digests = [(j, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for j, c in enumerate(centroids)]
-    tightness = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    whole = found.agg(F.sum("distance").alias("inertia"))
     # One row for each cluster.
-    known = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(tightness, "cluster").join(F.broadcast(whole))
+    tightness = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")) \
+        .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(1))))
+    known = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(tightness, "cluster")
     return found.join(F.broadcast(known), "cluster") \
         .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlake.functions.columns import round_half_even
 from donorlake.functions.rules import reasons_column
-from donorlake.operators import eligibility, model as ml, peers
+from donorlake.operators import eligibility, model as ml, peers, tree_explanations as trees
 from donorlake.operators.segments import group_professions as attach_groups
 from donorlake.plans.analytics import peer_centres
 from donorlake.plans.jobs import candidates
@@ -81,6 +83,30 @@ def feature_attribution(spark, data_dir):
     return ml.feature_attribution(saved_model(spark, data_dir), ml.held_out(grouped(spark, data_dir)))
 
 
+def tree_model(spark: SparkSession, data_dir: str) -> tuple[ml.EligibilityModel, str]:
+    """The better of the two tree families, with its place; fitted and stored beside the model in use if that is another."""
+    chosen, path = saved_model(spark, data_dir), model_path(spark, data_dir)
+    scores = {r["model_family"]: r for r in chosen.cv_results if r["feature_set"] == "all"}
+    best = max(trees.TREE_FAMILIES, key=lambda family: scores[family]["cv_macro_f1"])
+    if best == chosen.family:
+        return chosen, path
+    path = f"{path}-{best}"
+    if not ml.EligibilityModel.exists(spark, path):
+        replace(chosen, family=best, params=scores[best]["params"]).refitted(ml.split(grouped(spark, data_dir))[0]).save(spark, path)
+    return ml.EligibilityModel.load(spark, path), path
+
+
+def explain_tree_model(spark, data_dir):
+    """How much each feature moved each held-out candidate's score for each class, by the better tree model."""
+    model, path = tree_model(spark, data_dir)
+    return trees.explain(model, trees.stored_leaves(spark, path, model), ml.held_out(grouped(spark, data_dir)))
+
+
+def tree_feature_attribution(spark, data_dir):
+    """Mean absolute contribution of each feature to each class of the better tree model."""
+    return trees.mean_contributions(explain_tree_model(spark, data_dir))
+
+
 def hemoglobin_edges(spark, data_dir):
     """Minimum, quartiles and maximum of labelled hemoglobin levels."""
     return ml.hemoglobin_edges(candidates(spark, data_dir))
