@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlake.operators import (campaigns, donations as history, geo, peers, reports, segments, stats,
-                                 text)
+from donorlake.operators import (area_names, campaigns, donations as history, geo, peers, reports, segments, stats, text,
+                                 trends)
 from donorlake.plans.jobs import candidates, donations
-from donorlake.plans.store import fit_or_load
+from donorlake.plans.store import fit_or_load, materialize
 from donorlake.sources.tables import read_table, table_path
 
 
@@ -100,6 +100,22 @@ def map_center(spark, data_dir):
     return geo.map_center(layers)
 
 
+def match_area_names(spark, data_dir):
+    """The mapped area that each typed district or neighborhood name means."""
+    return area_names.match_area_names(candidates(spark, data_dir), boundaries(spark, data_dir))
+
+
+def monthly_summaries(spark, data_dir):
+    """Counts and quantile sketches by month, district and measure, written once per version of the forms."""
+    return materialize(spark, "monthly_summaries", [table_path(data_dir, "screenings")],
+                       lambda: trends.monthly_summaries(candidates(spark, data_dir)))
+
+
+def measure_trends(spark, data_dir):
+    """Quartiles of hemoglobin, weight and age by district and month, and over longer spans."""
+    return trends.measure_trends(monthly_summaries(spark, data_dir))
+
+
 def participation_by_area(spark, data_dir):
     """Candidates per boundary feature with its centroid."""
     return geo.participation_by_area(candidates(spark, data_dir), boundaries(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,28 @@ def test_comparison_scores_both_models_on_the_same_rows(spark, small_dir, saved)
     for label in [*CLASS_ORDER, "macro"]:
         assert rows["original", label]["support"] == rows["rebalanced", label]["support"]
     assert len({rows["rebalanced", label]["training_rows"] for label in CLASS_ORDER}) == 1
+
+
+def test_nearest_points_match_brute_force(spark):
+    draw = random.Random(11)
+    rows = [(i, draw.choice("ab"), draw.randint(18, 60), round(draw.gauss(70, 12), 1), draw.choice([None, round(draw.gauss(13, 2), 1)]),
+             draw.choice([None, None, 165.0, 170.0])) for i in range(1500)]
+    rows += [(2000 + i, "a", 30, 70.0, 13.0, None) for i in range(200)] + [(3000, "c", 30, 70.0, 13.0, None), (3001, "c", 30, 70.0, 13.0, None)]
+    table = spark.createDataFrame(rows, "candidate_id long, eligibility string, age int, weight double, hemoglobin_level double, height double")
+    scale = table.agg(*[F.stddev_pop(c).alias(c) for c in ml.SYNTHESIS_MEASURES]).first()
+    found = ml.nearest_points(table).collect()
+    points = [(r.eligibility, [r[c] for c in ml.SYNTHESIS_MEASURES]) for r in found]
+    assert len(points) == len({(r[1], *r[2:]) for r in rows})
+
+    def far(a, b):
+        return sum(0 if x is y is None else 1 if x is None or y is None else ((x - y) / scale[c]) ** 2
+                   for x, y, c in zip(a, b, ml.SYNTHESIS_MEASURES)) ** 0.5
+
+    right = wanted = 0
+    for r, (label, own) in list(zip(found, points))[::5]:
+        nearest = sorted(far(own, p) for other, p in points if other == label and p != own)[:ml.NEIGHBOURS]
+        assert all(abs(n.far - far(own, [n[c] for c in ml.SYNTHESIS_MEASURES])) < 1e-9 for n in r.near)
+        right += sum(n.far <= nearest[-1] + 1e-9 for n in r.near) if nearest else 0
+        wanted += len(nearest)
+    assert right >= 0.9 * wanted > 0
+    assert [(r.least, r.greatest, r.near) for r in found if r.eligibility == "c"] == [(3000, 3001, [])]
