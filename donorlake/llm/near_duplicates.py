@@ -3,8 +3,8 @@
 One hash function turns every five-word shingle into a number, and the
 smallest ``SKETCH`` numbers of a document are its sketch.
 
-1. Documents with equal shingle sets are one class; only its smallest id goes on.
-2. Inverted lists of the retained values join documents.  Documents over the
+1. Documents with equal shingle sets are one class, and classes are compared.
+2. Inverted lists of the retained values join classes.  Classes over the
    threshold share a known part of their retained values, so each enters the
    lists of its rarest values only, as many as it takes to meet every partner.
    A member also states how many rarer values it has; two members with too many
@@ -12,9 +12,10 @@ smallest ``SKETCH`` numbers of a document are its sketch.
 3. Each list first links its members to the one with the fewest rarer values,
    in a group of edited copies the one nearest to their origin.  The sketch of
    the union estimates the resemblance, the full shingle sets settle it exactly.
-4. Whatever is still in different components but in one list is compared in
-   the same way, so no link is lost, while large groups of copies, joined in
-   step 3, are never expanded into pairs.
+4. Classes that still share a list with another component repeat step 2 on
+   their full sets.  There the needed overlap is known exactly, and copies with
+   too many edits of their own enter no list that others are in.  So no link is
+   lost, and large groups of copies are never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlake.llm.shared import components, stored
+from donorlake.llm.shared import components, discard, stored
 from donorlake.llm.words import mix, shingles, split_words
 
 SHINGLE_WORDS = 5
@@ -74,9 +75,9 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             grams = list(_sets(part.column("text")))
-            short = [np.unique(g.view(np.int64) >> 48).astype(np.int16) for g in grams]
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "n": pa.array([len(g) for g in grams], pa.int64()),
-                                   "short": pa.array(short, pa.list_(pa.int16())), "grams": _long_lists(grams)})
+            yield pa.record_batch({"d1": pa.array([int(g.sum(dtype=np.uint64).view(np.int64)) for g in grams], pa.int64()),
+                                   "d2": pa.array([int(np.bitwise_xor.reduce(mix(g)).view(np.int64)) if len(g) else 0 for g in grams], pa.int64()),
+                                   "n": pa.array([len(g) for g in grams], pa.int64()), "grams": _long_lists(grams)})
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -112,10 +113,6 @@ def _can_meet(x: str, y: str, percent: int) -> Column:
     return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & (left >= _needed(x, y, percent))
 
 
-def _overlap(x: str, y: str, percent: int) -> Column:
-    return F.size(F.array_intersect(f"{x}.sketch", f"{y}.sketch")) >= _needed(x, y, percent)
-
-
 def _resembles(x: str, y: str, percent: int) -> Column:
     """Whether the resemblance estimated from the union's sketch can reach the threshold."""
     share = percent / 100
@@ -127,31 +124,87 @@ def _resembles(x: str, y: str, percent: int) -> Column:
     return shared >= F.size(union) * (share - slack) - 1e-6
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the sketches of their unions let pass."""
-    return pairs.join(nodes.alias("x"), F.col("a") == F.col("x.rep")) \
-        .join(nodes.alias("y"), (F.col("b") == F.col("y.rep")) & _resembles("x", "y", percent)).select("a", "b")
+    return pairs.join(classes.alias("x"), F.col("a") == F.col("x.node")) \
+        .join(classes.alias("y"), (F.col("b") == F.col("y.node")) & _resembles("x", "y", percent)).select("a", "b")
+
 
+def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, n, grams): the whole shingle sets of the given classes, from the text of their first document."""
+    chosen = classes.select("node", "least", "d1", "d2").join(nodes, "node")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("least"), F.col("text").cast("string").alias("text"))
+    found = texts.join(chosen.select("least").distinct(), "least", "left_semi").select("text") \
+        .mapInArrow(_set_batches, "d1 bigint, d2 bigint, n bigint, grams array<bigint>")
+    # A repeated id may bring texts of other classes along, and equal rows the same one again.
+    return stored(found.join(chosen, ["d1", "d2"]).dropDuplicates(["node"]).select("node", "n", "grams"), "sets")
 
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets meet the threshold.
 
     The sets' hashes cut to 16 bits bound the overlap from above at a quarter
     of the bytes; only pairs that pass are compared in full.
     """
-    pairs = stored(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stored(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_set_batches, "doc_id bigint, n bigint, short array<smallint>, grams array<bigint>"), "sets")
+    short = F.array_distinct(F.transform("grams", lambda g: F.shiftright(g, 48).cast("smallint")))
 
-    def alike(pairs: DataFrame, column: str) -> DataFrame:
+    def alike(pairs: DataFrame, values: Column) -> DataFrame:
         most = F.size(F.array_intersect("x", "y")) + F.least(F.col("m") - F.size("x"), F.col("n") - F.size("y"))
-        side = lambda key, size, name: sets.select(F.col("doc_id").alias(key), F.col("n").alias(size), F.col(column).alias(name))
+        side = lambda key, size, name: sets.select(F.col("node").alias(key), F.col("n").alias(size), values.alias(name))
         return pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b").withColumn("shared", most) \
             .where(F.col("shared") * 100 >= percent * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
 
-    return alike(stored(alike(pairs, "short"), "pairs"), "grams")
+    likely = stored(alike(pairs, short), "pairs")
+    links = stored(alike(likely, F.col("grams")), "links")
+    discard(likely)
+    return links
+
+
+def _rarest(values: DataFrame, room: Column) -> DataFrame:
+    """Inverted lists (value, node, n, rarer) of each class's rarest values.
+
+    ``values`` has node, n, held (how many values the class has) and value.
+    Values that only one class has come first, though their lists hold nobody
+    else; ``room`` says how many places there are.
+    """
+    often = values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
+    met = values.join(often, "value").groupBy("node", "n", "held") \
+        .agg(F.sort_array(F.collect_list(F.struct("often", "value"))).alias("met")) \
+        .withColumn("alone", F.col("held") - F.size("met")).withColumn("room", (room - F.col("alone")).cast("int")).where("room > 0")
+    return stored(met.select("node", "n", "alone", F.posexplode(F.expr("slice(met, 1, room)")).alias("at", "m"))
+                  .select("node", "n", (F.col("alone") + F.col("at")).alias("rarer"), F.col("m.value").alias("value")), "lists")
+
+
+def _star_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Each list's members with the one that has the fewest rarer values."""
+    lead = lists.groupBy("value").agg(F.min(F.struct("rarer", "node", "n")).alias("x")).select("value", "x.*")
+    return lists.alias("y").join(lead.alias("x"), "value").where((F.col("x.node") != F.col("y.node")) & _can_meet("x", "y", percent)) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
+def _open_classes(lists: DataFrame, parts: DataFrame) -> DataFrame:
+    """(node, part): classes that share a list with another component."""
+    own = lists.join(parts, "node", "left").select("value", "node", F.coalesce("part", "node").alias("part"))
+    split = own.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return stored(own.join(split.select("value"), "value", "left_semi").select("node", "part").distinct(), "open")
+
+
+def _remaining_pairs(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can reach the threshold by their full sets.
+
+    Sets of m <= n shingles over it have (m + n) * t / (1 + t) in common, which is
+    at least 2m * t / (1 + t) and n * t.  So they share one of the rarest values
+    that leave the smaller set less than the first and the larger less than the second.
+    """
+    n = F.col("n")
+    values = sets.select("node", "n", n.alias("held"), F.explode("grams").alias("value"))
+    lists = _rarest(values, n - F.ceil(n * percent / 100) + 1).join(parts, "node")
+    left = F.least(F.col("x.n") - F.col("x.rarer"), F.col("y.n") - F.col("y.rarer")) * (100 + percent)
+    smaller = lists.where((n - F.col("rarer")) * (100 + percent) >= n * 2 * percent)
+    pairs = smaller.alias("x").join(lists.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.part") != F.col("y.part"))
+                                    & (F.struct("x.n", "x.node") < F.struct("y.n", "y.node"))
+                                    & (F.col("x.n") * 100 >= F.col("y.n") * percent) & (left >= (F.col("x.n") + F.col("y.n")) * percent))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -160,46 +213,41 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored.  Returns doc_id,
     n_shingles, component_id (smallest id reachable) and kept (true for that
     smallest id).  Empty and null texts have no shingles and stay alone; a
-    text under five words is one shingle.  A repeated doc_id is answered once
-    for each row; rows without doc_id are alone, kept and without component.
+    text under five words is one shingle.  Every row is a document of its own,
+    also if its id repeats.  A row without doc_id links nothing: if documents
+    with an id have the same shingles, it takes their component and is not kept;
+    else it has no component and is kept.
     """
-    sketches = stored(sketch_documents(docs), "sketches")
-    filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(filled.groupBy("d1", "d2", F.col("n_shingles").alias("n"))
-                     .agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")), "classes")
-    values = classes.select("rep", "n", F.explode("sketch").alias("value"))
-    often = values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
-    met = values.join(often, "value").groupBy("rep", "n") \
-        .agg(F.sort_array(F.collect_list(F.struct("often", "value"))).alias("met")) \
-        .withColumn("alone", F.least("n", F.lit(SKETCH)) - F.size("met")) \
-        .withColumn("room", F.size("met") - overlap_needed(F.col("n"), percent) + 1).where("room > 0")
-    lists = stored(met.select("rep", "n", "alone", F.posexplode(F.expr("slice(met, 1, room)")).alias("at", "m"))
-                   .select("rep", "n", (F.col("alone") + F.col("at")).alias("rarer"), F.col("m.value").alias("value")),
-                   "lists")
-    nodes = classes.select("rep", "n", "sketch")
-
-    lead = lists.groupBy("value").agg(F.min(F.struct("rarer", "rep", "n")).alias("x")).select("value", "x.*")
-    stars = lists.alias("y").join(lead.alias("x"), "value").where((F.col("x.rep") != F.col("y.rep")) & _can_meet("x", "y", percent)) \
-        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    links = stored(_verified(_likely(stars, nodes, percent), docs, percent), "links")
-    parts = components(links)
-
-    own = stored(lists.join(parts, lists.rep == parts.node, "left")
-                 .select("value", "rep", "n", "rarer", F.coalesce("component", "rep").alias("part")), "parts")
-    split = own.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_lists = own.join(split.select("value"), "value").join(nodes.select("rep", "sketch"), "rep")
-    rest = open_lists.alias("x").join(
-        open_lists.alias("y"),
-        (F.col("x.value") == F.col("y.value")) & (F.col("x.part") < F.col("y.part"))
-        & _can_meet("x", "y", percent) & _overlap("x", "y", percent)) \
-        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    parts = components(links.unionAll(_verified(_likely(rest, nodes, percent), docs, percent)))
-
-    linked = classes.join(parts, classes.rep == parts.node, "left") \
-        .select("d1", "d2", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
-    return sketches.join(linked, ["d1", "d2", "n_shingles"], "left") \
+    found = stored(sketch_documents(docs), "sketches")
+    classes = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2", F.col("n_shingles").alias("n"))
+                     .agg(F.min("doc_id").alias("least"), F.first("sketch").alias("sketch"))
+                     .withColumn("node", F.monotonically_increasing_id()), "classes")
+    rows = stored(found.drop("sketch"), "rows")
+    discard(found)
+
+    held = F.least("n", F.lit(SKETCH))
+    lists = _rarest(classes.select("node", "n", held.alias("held"), F.explode("sketch").alias("value")),
+                    held - overlap_needed(F.col("n"), percent) + 1)
+    pairs = stored(_likely(_star_pairs(lists, percent), classes, percent), "stars")
+    sets = _full_sets(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = _verified(pairs, sets, percent)
+    discard(sets)
+    parts = components(links).withColumnRenamed("component", "part")
+
+    still = _open_classes(lists, parts)
+    discard(lists)
+    sets = _full_sets(docs, classes, still.select("node"))
+    more = _verified(_likely(_remaining_pairs(sets, still, percent), classes, percent), sets, percent)
+    discard(sets)
+    parts = stored(components(links.unionAll(more)), "parts")
+
+    members = classes.select("node", "least", "d1", "d2", F.col("n").alias("n_shingles")).join(parts, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    least = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = members.join(least, "component").select("d1", "d2", "n_shingles", "component_id")
+    return rows.join(linked, ["d1", "d2", "n_shingles"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        .withColumn("kept", F.col("component_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
