@@ -27,16 +27,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
         .where(F.col(name) < toxicity.TOXIC_FROM).drop(name)
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key from id and text, so that rows without an id and repeated ids have one too."""
+    key = "key" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of each repeated row."""
-    spare = near_duplicates.near_duplicates(docs.select("doc_id", "text"), NEAR_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(_all(docs))
+    keyed, key = _keyed(docs)
+    groups = near_duplicates.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), NEAR_PERCENT)
+    return keyed.join(groups.where("not kept").select(F.col("doc_id").alias(key)).distinct(), key, "left_anti") \
+        .dropDuplicates([key]).select(_all(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a copy of a benchmark item."""
-    leaks = decontamination.contaminated(docs.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(_all(docs))
+    keyed, key = _keyed(docs)
+    leaks = decontamination.contaminated(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(_all(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
