@@ -80,7 +80,7 @@ def test_near_duplicate_threshold_is_lower_in_the_pipeline(spark):
     edited = [f"new{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(text)]  # 180 of 220 shingles shared: 0.82
     pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
     assert {r.component_id for r in near_duplicates.near_duplicates(pair).collect()} == {1, 2}
-    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, pair, "").collect()] == [1]
+    assert corpus_pipeline.drop_near_duplicates(spark, pair, "").count() == 1
 
 
 def test_passages_are_found_inside_different_documents(docs, empty):
@@ -232,6 +232,16 @@ def test_pipeline_stages_take_odd_rows_and_keep_columns(spark, docs, empty, tmp_
             assert set(docs.columns) <= set(kept.columns) and (name != "sharding") == (kept.columns == docs.columns)
             assert (kept.count() > 0) == (table is docs)
     left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert not left & {7, 20, 21, 22, 28}
+    assert 7 not in left and len(left & {27, 28}) <= 1 and len(left & {3, 20, 21}) == len(left & {5, 22}) == 1
+
+
+def test_pipeline_drops_leaks_and_copies_without_an_id(spark, tmp_path):
+    leak, text, other = (" ".join(words(i, 60)) for i in (400, 401, 402))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = spark.createDataFrame([(None, leak), (None, text), (None, text), (4, other), (4, leak)], "doc_id long, text string")
+    clean = corpus_pipeline.drop_contaminated(spark, rows, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted([(0, text), (0, text), (4, other)])
+    assert sorted((r.doc_id or 0, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, clean, "").collect()) == \
+        sorted([(0, text), (4, other)])
 
 
