@@ -8,14 +8,19 @@ without the texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from donorlake.llm.shared import stored
 
 SHINGLE_WORDS = 5
 KEPT = 128
 # Documents put in order together; beyond the second figure, blocks grow instead of their number.
 BLOCK_ROWS, MOST_BLOCKS = 2_000, 100_000
+# A block is cut again if it holds this many times its share.
+UNEVEN = 4
 _HASHES = 2.0 ** 32
 
 
@@ -70,26 +75,53 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h - F.lit(-1 << 31).cast("long")), 8, "0")), "")
 
 
+def _id_blocks(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``block``, the number of an id's range, to rows with doc_id; ranges keep the order of ids."""
+    # Halved, the distance between any two ids fits a long.
+    low, high, count = ids.agg(F.min(F.shiftright("doc_id", 1)), F.max(F.shiftright("doc_id", 1)), F.count("*")).first()
+    blocks = min(MOST_BLOCKS, -(-count // BLOCK_ROWS) or 1)
+    most = UNEVEN * max(BLOCK_ROWS, count // MOST_BLOCKS)
+    width = ((high or 0) - (low or 0)) // blocks + 1
+    # Each step cuts (from, width) ranges that hold too many rows; block numbers are where ranges start.
+    steps = []
+
+    def cut(rows: DataFrame) -> DataFrame:
+        at = F.shiftright("doc_id", 1)
+        rows = rows.withColumn("block", at - (at - F.lit(low or 0)) % F.lit(width))
+        for dense, finer in steps:
+            # Few ranges hold over ``most`` rows.
+            rows = rows.join(F.broadcast(dense), "block", "left").withColumn("block", F.when(
+                F.col("dense"), at - (at - F.col("block")) % F.lit(finer)).otherwise(F.col("block"))).drop("dense")
+        return rows
+
+    finer = width
+    while finer > 1:
+        dense = stored(cut(ids).groupBy("block").count().where(F.col("count") > most).select("block", F.lit(True).alias("dense")), "dense")
+        if dense.isEmpty():
+            break
+        finer = -(-finer // 1000)
+        steps.append((dense, finer))
+    return cut
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Adds next, the ``columns`` of the row with the next doc_id; the first row follows the last.
 
-    Rows are dealt into blocks by even ranges of doc_id and move once.  The
-    first rows of each block also go to the block before, where they end the
-    order.  Rows that share an id follow each other; those without one have no next.
+    Rows are dealt into blocks by even ranges of doc_id and move once; ranges
+    in which ids lie dense are cut again, so far-off ids do no harm.  The first rows of each block also go to the block before, where they end the
+    order.  Rows that share an id follow each other by a hash of their columns; those without one have no next.
     """
     ids = docs.where("doc_id is not null")
-    low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    blocks = min(MOST_BLOCKS, -(-count // BLOCK_ROWS) or 1)
-    block = F.floor((F.col("doc_id") - low) / ((high - low) // blocks + 1))
-    firsts = ids.groupBy(block.alias("own")).agg(F.min("doc_id").alias("first_id"))
+    cut = _id_blocks(ids.select("doc_id"))
+    ids = cut(ids)
+    firsts = cut(docs.select("doc_id").where("doc_id is not null")).groupBy(F.col("block").alias("own")).agg(F.min("doc_id").alias("first_id"))
     around = Window.orderBy("own")
     firsts = firsts.select("first_id", F.coalesce(F.lag("own").over(around), F.max("own").over(Window.partitionBy())).alias("block"),
                            F.lag("own").over(around).isNull().alias("around"))
-    dealt = ids.withColumns({"block": block, "around": F.lit(False), "guest": F.lit(False)})
+    dealt = ids.withColumns({"around": F.lit(False), "guest": F.lit(False)})
     # At most MOST_BLOCKS rows of firsts exist.
-    guests = ids.join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id")).drop("first_id").withColumn("guest", F.lit(True))
-    order = Window.partitionBy("block").orderBy("around", "doc_id", "guest")
+    guests = ids.drop("block").join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id")).drop("first_id").withColumn("guest", F.lit(True))
+    order = Window.partitionBy("block").orderBy("around", "doc_id", "guest", F.xxhash64(*columns))
     ordered = dealt.unionByName(guests).withColumn("next", F.lead(F.struct(*columns)).over(order)) \
         .where("not guest").drop("block", "around", "guest")
     return ordered.unionByName(docs.where("doc_id is null").withColumn("next", F.lit(None).cast(ordered.schema["next"].dataType)))

@@ -49,10 +49,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     everything = Window.partitionBy()
     level = (F.sum("source_size").over(everything) * share - F.coalesce(F.sum("most").over(before), F.lit(0.0))) \
         / F.sum("weight").over(after)
-    levels = ranked.withColumn("level", level)
-    # The first source that the level no longer fills fixes the level of all others.
-    common = F.min(F.when(F.col("most") >= F.col("level") * F.col("weight"), F.struct(F.col("most") / F.col("weight"),
-                   F.col("level").alias("level")))).over(everything)["level"]
+    levels = ranked.withColumns({"level": level, "place": F.row_number().over(fill)})
+    # The first source that the level no longer fills fixes the level of all others, also if they would fill up alike.
+    common = F.min(F.when(F.col("most") >= F.col("level") * F.col("weight"), F.struct("place", "level"))).over(everything)["level"]
     return levels.withColumn("target", F.least("most", F.coalesce(common * F.col("weight"), F.col("most")))) \
         .select("source", "source_size", "target")
 
@@ -111,8 +110,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = TO
         repeats: float = MOST_REPEATS) -> tuple[DataFrame, DataFrame]:
     """Copies that the mix takes of each document of (doc_id, source, size).
 
-    Returns (doc_id, source, copies) and the sources' targets.  Rows that share
-    doc_id and source are taken together.  Sources are split into blocks of
+    Returns (doc_id, source, copies) and the sources' targets.  A null text has
+    no words and size 0.  Rows that share doc_id and source are taken together,
+    and so are all rows of a source that lack an id.  Sources are split into blocks of
     bounded size by a hash of doc_id, each pass leaves at most two documents of
     a block open, and the last pass has one block per source.  The draws follow
     from the data alone, so a repeated run decides alike.

@@ -74,7 +74,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the fixed formats, in order."""
     spans = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+              if all(len(x) < 4 and int(x or 0) < 256 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and _luhn(digits):

@@ -21,7 +21,7 @@ ROW_BYTES = 8
 # Error of a border as a part of a shard; a group of equal texts is cut only if it would cause the second.
 TOLERANCE, GROUP_TOLERANCE = 0.002, 0.01
 _DIGIT = 10  # bits by which each round narrows a range; both halves of the key have 60
-_SPREAD = 64  # parts of a shard that are numbered side by side
+PART_BYTES = 1 << 26  # parts of about this size are numbered side by side
 
 
 def document_keys(docs: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def _prefix(depth: int) -> Column:
     return F.shiftright("k1" if depth <= 6 else "k2", 60 - _DIGIT * ((depth - 1) % 6 + 1))
 
 
-def find_borders(keys: DataFrame, shards: int) -> list[tuple[int, int]]:
-    """Lowest key of each shard but the first, from the exact bytes below each candidate."""
+def find_borders(keys: DataFrame, shards: int) -> tuple[list[tuple[int, int]], int]:
+    """Lowest key of each shard but the first, from the exact bytes below each candidate; and all bytes."""
     total = keys.agg(F.sum("size")).first()[0] or 0
     share = total / shards
     borders: dict[int, tuple[int, int]] = {}
@@ -76,23 +76,24 @@ def find_borders(keys: DataFrame, shards: int) -> list[tuple[int, int]]:
             else:
                 still[i] = (digit, 0, below) if depth <= 6 else (a, digit, below)
         ranges = still
-    return [borders[i] for i in sorted(borders)]
+    return [borders[i] for i in sorted(borders)], total
 
 
-def place(keyed: DataFrame, borders: list[tuple[int, int]]) -> DataFrame:
+def place(keyed: DataFrame, borders: list[tuple[int, int]], total: int) -> DataFrame:
     """Adds shard and a slot that numbers each shard's rows from 0 without gaps.
 
     A shard is numbered in parts side by side, each starting where the parts
-    before it end, so that no task holds a whole shard.
+    before it end, so that no task holds a whole shard; ``total`` are all bytes.
     """
     above = [(F.col("k1") > a) | ((F.col("k1") == a) & (F.col("k2") >= b)) for a, b in borders]
     shard = reduce(lambda x, y: x + y, [x.cast("int") for x in above], F.lit(0))
-    dealt = keyed.withColumns({"shard": shard, "part": F.pmod(F.xxhash64("k2", "k1"), F.lit(_SPREAD))})
+    parts = 1 + total // ((len(borders) + 1) * PART_BYTES)
+    dealt = keyed.withColumns({"shard": shard, "part": F.pmod(F.xxhash64("k2", "k1"), F.lit(parts))})
     starts = dealt.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     starts = starts.select("shard", "part", (F.sum("rows").over(
         Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("start"))
     own = Window.partitionBy("shard", "part").orderBy("k1", "k2")
-    # At most SHARDS * _SPREAD rows of starts exist.
+    # One row of starts for each PART_BYTES: 40 MB of them for 100 TB.
     return dealt.withColumn("slot", F.row_number().over(own)).join(F.broadcast(starts), ["shard", "part"]) \
         .withColumn("slot", (F.col("slot") - 1 + F.col("start")).cast("long")).drop("part", "start")
 
@@ -101,18 +102,20 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """All columns of ``docs`` with shard and slot; a column of either name is replaced.
 
     Sizes count the text's UTF-8 bytes plus ``ROW_BYTES``.  Null and empty
-    texts are equal texts.  Without rows the result is empty.
+    texts are equal texts.  Equal texts share a shard, unless so many bytes of
+    one text lie across a border that the shards could not be of near-equal size.
+    Repeated rows are placed one by one.  Without rows the result is empty.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]).alias("row")
     keyed = document_keys(docs.select("doc_id", "text", whole)).select("row", "size", "k1", "k2")
-    borders = find_borders(stored(keyed.select("size", "k1", "k2"), "keys"), shards)
-    return place(keyed, borders).select("row.*", "shard", "slot")
+    borders, total = find_borders(stored(keyed.select("size", "k1", "k2"), "keys"), shards)
+    return place(keyed, borders, total).select("row.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, balanced by bytes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     keys = stored(document_keys(docs).drop("text"), "keys")
-    return place(keys, find_borders(keys, SHARDS)).select(
+    return place(keys, *find_borders(keys, SHARDS)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
