@@ -334,10 +334,13 @@ PROFILE_CANDIDATE_COLUMNS = ["candidate_id", "age", "height", "weight", "hemoglo
 
 
 def select_profile_columns(candidates: DataFrame, drop=("candidate_id",), min_fill: float = 0.5,
-                           columns=PROFILE_CANDIDATE_COLUMNS) -> DataFrame:
-    """Which numeric columns are worth profiling: not dropped, not near-binary, well filled."""
+                           columns=PROFILE_CANDIDATE_COLUMNS, unique=("candidate_id",)) -> DataFrame:
+    """Which numeric columns are worth profiling: not dropped, not near-binary, well filled.
+
+    Columns in ``unique`` hold no value twice, so a plain count serves and no id is shuffled.
+    """
     agg = candidates.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.count_distinct(F.col(c)).alias(f"{c}__d") for c in columns],
+                         *[(F.count(c) if c in unique else F.count_distinct(c)).alias(f"{c}__d") for c in columns],
                          *[F.count(F.col(c)).alias(f"{c}__f") for c in columns])
     rows = rows_of(agg, [F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__d").alias("distinct_count"),
