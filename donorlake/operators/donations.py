@@ -65,3 +65,45 @@ def donor_recall_list(donations: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                        (next_date <= as_of_lit(as_of)).alias("due"),
                        F.when(since < 180, "Recent Donor").when(since < 365, "Regular Donor")
                        .otherwise("Returning Donor").alias("donor_status"), "blood_group")
+
+
+# Hemoglobin below which nobody of that gender may give.
+LEAST_HEMOGLOBIN = {"Féminin": 12.5, "Masculin": 13.0}
+_BLANKS = r"(?U)\s"
+
+
+def _with_history(records: DataFrame) -> DataFrame:
+    """Adds days_since_previous and other_groups to records with donor, day and blood_group; null without a donor."""
+    typed = F.upper(F.regexp_replace("blood_group", _BLANKS, ""))
+    known = records.where("donor is not null").withColumn("group", F.when(typed != "", typed))
+    own = Window.partitionBy("donor")
+    return known.select(
+        *records.columns, F.datediff("day", F.lag("day").over(own.orderBy(F.col("day").asc_nulls_last(), "record_id"))).alias("days_since_previous"),
+        (F.min("group").over(own) < F.max("group").over(own)).alias("other_groups")) \
+        .unionByName(records.where("donor is null").withColumns({  # all in one window, they would meet in one task
+            "days_since_previous": F.lit(None).cast("int"), "other_groups": F.lit(False)}))
+
+
+def donation_safety_audit(donations: DataFrame, entries: DataFrame) -> DataFrame:
+    """Donations that came too early or against the rules, and donors on record with several blood groups.
+
+    ``donations`` is the register before cleaning, ``entries`` the log of
+    donation forms, whose copies count once.  Donors are compared within each.
+    """
+    register = donations.select(F.col("donation_id").alias("record_id"), F.col("donor_id").cast("string").alias("donor"),
+                                F.to_date(parse_entry_time()).alias("day"), "blood_group")
+    code = F.upper(F.regexp_replace("donor_code", rf"{_BLANKS}|-", ""))
+    low = F.lit(False)
+    for gender, least in LEAST_HEMOGLOBIN.items():
+        low = low | ((F.col("gender") == gender) & (F.col("hemoglobin") < least))
+    forms = entries.dropDuplicates(["entry_id"]).select(
+        F.col("entry_id").alias("record_id"), F.when(code.rlike("^DN[0-9]{9}$"), code).alias("donor"), F.col("donation_date").alias("day"),
+        "blood_group", F.col("under_antibiotics").alias("antibiotics"), "recent_sti", low.alias("low_hemoglobin"))
+    audited = None
+    for source, records, own in (("register", register, []), ("form", forms, ["antibiotics", "recent_sti", "low_hemoglobin"])):
+        broken = {"interval": F.col("days_since_previous") < WAITING_DAYS, "blood_group": F.col("other_groups"), **{c: F.col(c) for c in own}}
+        found = _with_history(records).select(
+            F.lit(source).alias("source"), "record_id", "donor", "days_since_previous",
+            F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in broken.items()])).alias("findings"))
+        audited = found if audited is None else audited.unionByName(found)
+    return audited.where(F.size("findings") > 0)

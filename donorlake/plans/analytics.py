@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlake.operators import (area_names, campaigns, donations as history, geo, peers, reports, segments, stats, text,
-                                 trends)
+from donorlake.operators import (area_names, campaigns, donations as history, donor_return, geo, peers, reports, segments,
+                                 stats, text, trends)
 from donorlake.plans.jobs import candidates, donations
 from donorlake.plans.store import fit_or_load, materialize
 from donorlake.sources.tables import read_table, table_path
@@ -160,6 +160,27 @@ def retention_cohorts(spark, data_dir):
     return history.retention_cohorts(donations(spark, data_dir))
 
 
+def donation_safety_audit(spark, data_dir):
+    """Donations that the medical rules should have stopped, and donors with conflicting blood groups."""
+    return history.donation_safety_audit(read_table(spark, data_dir, "donations"), read_table(spark, data_dir, "donation_entries"))
+
+
+def _return_model(spark, data_dir, cutoff, seed):
+    histories = donor_return.donor_histories(read_table(spark, data_dir, "donations"), cutoff, seed)
+    return histories, fit_or_load(spark, f"donor_return_{cutoff}_{seed}", [table_path(data_dir, "donations")],
+                                  lambda: donor_return.fit_return_model(histories))
+
+
+def predict_donor_return(spark, data_dir, cutoff=donor_return.CUTOFF, seed=donor_return.SEED):
+    """Each donor's probability of giving again within a year of the cutoff, by a stored model."""
+    return donor_return.return_probabilities(*_return_model(spark, data_dir, cutoff, seed))
+
+
+def donor_return_attributes(spark, data_dir, cutoff=donor_return.CUTOFF, seed=donor_return.SEED):
+    """How strongly each attribute of a donor goes with coming back."""
+    return donor_return.attribute_strengths(*_return_model(spark, data_dir, cutoff, seed))
+
+
 # --- peers and segments -----------------------------------------------------------------------
 
 def peer_match_rates(spark, data_dir):
