@@ -128,6 +128,37 @@ def test_many_edited_benchmark_copies_are_all_found(spark):
     assert set(found) == set(texts) - {1} and found[0] == 1.0 and all(found[i] > 0.8 for i in range(2, 14))
 
 
+def test_benchmark_copies_match_the_alignment_of_every_pair(spark):
+    """Random edits of items, checked against aligning each document with each item."""
+    rng = np.random.default_rng(5)
+    common = [f"usual{i}" for i in range(12)]
+    items = [["which", "of", "the", "following"] + [w if rng.random() < 0.7 else str(rng.choice(common)) for w in words(300 + i, n)]
+             for i, n in enumerate([3, 8, 20, 36, 36, 46, 80, 150])]
+    texts = []
+    for i in range(160):
+        copy = []
+        for at, word in enumerate(items[i % len(items)]):
+            kind = rng.random() * (1 + 2 * (i % 3)) if i >= 16 else at % (3 if i < 8 else 1)
+            if i < 8:    # every third word changed
+                copy.append(f"new{at}" if kind == 2 else word)
+            elif i < 16:  # a new word after each word
+                copy += [word, f"new{at}"]
+            else:
+                copy += [word] if kind > 0.6 else [] if kind < 0.2 else [str(rng.choice(common))] if kind < 0.4 else [word, f"new{at}"]
+        texts.append(words(500 + i, 30) + copy + [str(w) for w in rng.choice(common, 40)])
+    hashed = lambda text: np.array([hash(w) for w in text])
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            score, _ = decontamination.align(hashed(text), hashed(item))
+            if score >= min(len(item), 50):
+                expected[i, j] = min(1.0, score / 2 / min(len(item), 50))
+    found = decontamination.contaminated(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected and len(expected) > 100
+
+
 def test_benchmark_items_of_several_scans_are_found_in_one_text(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SCAN_WORDS", 10)
     items = [(i, " ".join(words(90 + i, 3))) for i in range(12)]
