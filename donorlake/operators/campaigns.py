@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _by_channel(reports: DataFrame) -> DataFrame:
-    """Channel totals, channels merged on trimmed case-folded text.
-
-    Each channel is shown with its most frequent trimmed spelling (ties:
-    smallest).  The first aggregate is keyed by spelling, the second only
-    re-groups those few rows per channel.
-    """
+def spelling_totals(reports: DataFrame) -> DataFrame:
+    """Totals of each trimmed spelling of a channel; ``key`` is the same for all spellings of one."""
     trimmed = F.trim(F.col("channel"))
-    spellings = reports.groupBy(F.lower(trimmed).alias("key"), trimmed.alias("spelling")).agg(
+    return reports.groupBy(F.lower(trimmed).alias("key"), trimmed.alias("spelling")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions"),
         F.sum("cost").alias("cost"))
+
+
+def merged_channels(spellings: DataFrame) -> DataFrame:
+    """Channel totals; each is shown with its most frequent spelling (ties: smallest)."""
     shown = F.min(F.struct((-F.col("reports")).alias("neg"), F.col("spelling").alias("s")))["s"]
     return spellings.groupBy("key").agg(
         shown.alias("channel"), F.sum("reports").cast("bigint").alias("reports"),
@@ -27,7 +26,10 @@ def _by_channel(reports: DataFrame) -> DataFrame:
 
 
 def channel_conversion(reports: DataFrame) -> DataFrame:
-    totals = _by_channel(reports)
+    return conversion_rates(merged_channels(spelling_totals(reports)))
+
+
+def conversion_rates(totals: DataFrame) -> DataFrame:
     return totals.select("channel", "reports", "impressions", "conversions",
                          F.try_divide(F.col("conversions") * F.lit(100.0), F.col("impressions").cast("double"))
                          .alias("conversion_pct"))
@@ -35,7 +37,7 @@ def channel_conversion(reports: DataFrame) -> DataFrame:
 
 def campaign_roi(reports: DataFrame, value: float = 25.0) -> DataFrame:
     """Cost per conversion and return on spend, given the worth of one conversion."""
-    totals = _by_channel(reports)
+    totals = merged_channels(spelling_totals(reports))
     cost, conv = F.col("cost"), F.col("conversions").cast("double")
     return totals.select(
         "channel", "cost", "conversions",

@@ -22,6 +22,13 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def tally(cond: Column, weight: str | None = None) -> Column:
+    """Rows for which ``cond`` holds; with ``weight``, each row stands for so many."""
+    if weight is None:
+        return count_if(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
+
+
 def rows_of(df: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn the columns of an aggregated row into rows, one struct per row."""
     return df.select(F.inline(F.array(*structs)))
@@ -211,15 +218,15 @@ def eligibility_by_condition(candidates: DataFrame) -> DataFrame:
 
 # --- demographics -----------------------------------------------------------------------
 
-def age_demographics(candidates: DataFrame) -> DataFrame:
+def age_demographics(candidates: DataFrame, weight: str | None = None) -> DataFrame:
     """Share of each population age bin and its eligible rate; all bins listed."""
     binned = candidates.select(bucketize(F.col("age"), POPULATION_AGE_BINS).alias("b"),
-                               is_eligible_label().alias("e"))
+                               is_eligible_label().alias("e"), *([weight] if weight else []))
     labels = spec_labels(POPULATION_AGE_BINS)
-    aggs = [F.count("b").alias("_n")]
+    aggs = [tally(F.col("b").isNotNull(), weight).alias("_n")]
     for i, label in enumerate(labels):
-        aggs += [count_if(F.col("b") == label).alias(f"n{i}"),
-                 count_if((F.col("b") == label) & F.col("e")).alias(f"e{i}")]
+        aggs += [tally(F.col("b") == label, weight).alias(f"n{i}"),
+                 tally((F.col("b") == label) & F.col("e"), weight).alias(f"e{i}")]
     agg = binned.agg(*aggs)
     return rows_of(agg, [F.struct(F.lit(label).alias("age_bin"),
                                   pct(F.col(f"n{i}"), F.col("_n")).alias("share_pct"),
@@ -279,10 +286,11 @@ def demographics_impact(candidates: DataFrame) -> DataFrame:
         F.when(bmi_normal_wins, F.lit("18.5-25")).otherwise(F.lit("Normal range")).alias("bmi_low_risk"))
 
 
-def gender_eligibility_crosstab(candidates: DataFrame) -> DataFrame:
+def gender_eligibility_crosstab(candidates: DataFrame, weight: str | None = None) -> DataFrame:
     """Gender by outcome as row percentages over the full grid of present values."""
     rows = candidates.where(F.col("gender").isNotNull() & F.col("eligibility").isNotNull())
-    wide = rows.groupBy("gender").pivot("eligibility", CLASS_ORDER).count()
+    wide = rows.groupBy("gender").pivot("eligibility", CLASS_ORDER).agg(
+        F.sum(weight) if weight else F.count(F.lit(1)))
     long = wide.select("gender", F.inline(F.array(*[
         F.struct(F.lit(lab).alias("eligibility"), F.coalesce(F.col(f"`{lab}`"), F.lit(0)).cast("bigint")
                  .alias("count")) for lab in CLASS_ORDER])))
@@ -375,15 +383,15 @@ def distinct_values(candidates: DataFrame) -> DataFrame:
 
 # --- overview and deferrals -------------------------------------------------------------------
 
-def dashboard_overview(candidates: DataFrame, raw_donations: DataFrame) -> DataFrame:
+def dashboard_overview(candidates: DataFrame, raw_donations: DataFrame, weight: str | None = None) -> DataFrame:
     """Headline counts and shares; donations are counted before any age cleaning."""
     zero = F.lit(0).cast("bigint")
-    c_side = candidates.agg(F.count(F.lit(1)).alias("candidates")).select(
+    c_side = candidates.agg(tally(F.lit(True), weight).alias("candidates")).select(
         "candidates", *[zero.alias(n) for n in ("donations", "m", "f", "b", "fa")])
     d_side = raw_donations.agg(
-        F.count(F.lit(1)).alias("donations"),
-        count_if(F.col("gender") == "M").alias("m"), count_if(F.col("gender") == "F").alias("f"),
-        count_if(F.col("donation_type") == "B").alias("b"), count_if(F.col("donation_type") == "F").alias("fa"),
+        tally(F.lit(True), weight).alias("donations"),
+        tally(F.col("gender") == "M", weight).alias("m"), tally(F.col("gender") == "F", weight).alias("f"),
+        tally(F.col("donation_type") == "B", weight).alias("b"), tally(F.col("donation_type") == "F", weight).alias("fa"),
     ).select(zero.alias("candidates"), "donations", "m", "f", "b", "fa")
     # Two single-row aggregates folded into one row by a union and a sum.
     both = c_side.unionByName(d_side).agg(*[F.sum(n).alias(n) for n in

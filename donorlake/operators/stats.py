@@ -78,14 +78,16 @@ def histogram_specs():
     ]
 
 
-def histograms(candidates: DataFrame, specs=None) -> DataFrame:
+def histograms(candidates: DataFrame, specs=None, weight: str | None = None) -> DataFrame:
     """Equal-width bin counts per spec and group, empty bins kept.
 
     Edges span the spec's min to max over all its groups; the maximum falls
-    in the last bin, and a constant column gives a single bin.
+    in the last bin, and a constant column gives a single bin.  With ``weight``,
+    each row stands for so many.
     """
     specs = specs or histogram_specs()
-    melted = candidates.select(F.inline(F.array(*[
+    carried = [weight] if weight else []
+    melted = candidates.select(*carried, F.inline(F.array(*[
         F.struct(F.lit(name).alias("spec"), grp.cast("string").alias("grp"), value.cast("double").alias("v"),
                  F.lit(bins).alias("bins"))
         for name, value, grp, bins in specs])))
@@ -98,10 +100,10 @@ def histograms(candidates: DataFrame, specs=None) -> DataFrame:
                            ((F.col("hi") - F.col("lo")) / F.col("bins")).alias("width"))
     bounded = F.broadcast(bounds)
     binned = melted.join(bounded, "spec").select(
-        "spec", "grp", F.when(F.col("width") > 0, F.least(
+        "spec", "grp", *carried, F.when(F.col("width") > 0, F.least(
             F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int"), F.col("nb") - 1))
         .otherwise(F.lit(0)).alias("bin"))
-    counts = binned.groupBy("spec", "grp", "bin").count()
+    counts = binned.groupBy("spec", "grp", "bin").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("count"))
     groups = melted.select("spec", "grp").distinct().join(bounded, "spec")
     grid = groups.select("spec", "grp", "lo", "hi", "nb", "width",
                          F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
@@ -150,10 +152,11 @@ def kde_curves(candidates: DataFrame, points: int = 100) -> DataFrame:
                        (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
-def box_stats(candidates: DataFrame) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per spec and group."""
+def box_stats(candidates: DataFrame, weight: str | None = None) -> DataFrame:
+    """Quartiles, 1.5 IQR whiskers and outlier counts per spec and group; ``weight`` as in ``histograms``."""
     label, gender = F.col("eligibility"), F.col("gender")
-    melted = candidates.select(F.inline(F.array(
+    times = F.col(weight) if weight else F.lit(1)
+    melted = candidates.select(times.cast("bigint").alias("times"), F.inline(F.array(
         F.struct(F.lit("hemoglobin_by_gender").alias("spec"), gender.alias("grp"),
                  F.col("hemoglobin_level").cast("double").alias("v")),
         F.struct(F.lit("hemoglobin_by_label").alias("spec"), label.alias("grp"),
@@ -161,7 +164,7 @@ def box_stats(candidates: DataFrame) -> DataFrame:
         F.struct(F.lit("age_by_label").alias("spec"), label.alias("grp"), F.col("age").cast("double").alias("v")),
     ))).where(F.col("grp").isNotNull() & F.col("v").isNotNull())
     quart = melted.groupBy("spec", "grp").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"))
+        F.sum("times").alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in QUARTILES]), F.col("times")).alias("q"))
     quart = quart.select("spec", "grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3"))
     fences = quart.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
@@ -172,7 +175,7 @@ def box_stats(candidates: DataFrame) -> DataFrame:
     agg = joined.groupBy("spec", "grp", "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers"))
+        F.sum(F.when((v < F.col("lo")) | (v > F.col("hi")), F.col("times")).otherwise(0)).alias("outliers"))
     return agg.select("spec", "grp", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 

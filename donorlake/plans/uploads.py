@@ -38,20 +38,27 @@ def ingest_candidate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exports carry no form id, so upload_id and row_no tell forms apart and equal ones all stay.
     """
-    return _stored(spark, data_dir, "uploaded_candidates", lambda: clean.canonical_answers(
-        upload.typed_rows(_rows(spark, data_dir), "candidates", SCREENINGS.fields[1:])).select(
-        "upload_id", "row_no", *clean.CLEAN_CANDIDATE_COLUMNS[1:], "other_columns"))
+    return _stored(spark, data_dir, "uploaded_candidates", lambda: candidate_rows(_rows(spark, data_dir)))
 
 
-def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upload.typed_rows(_rows(spark, data_dir), "donor", REGISTER).withColumnRenamed("timestamp", "entry_time")
+def candidate_rows(rows: DataFrame) -> DataFrame:
+    return clean.canonical_answers(upload.typed_rows(rows, "candidates", SCREENINGS.fields[1:])).select(
+        "upload_id", "row_no", *clean.CLEAN_CANDIDATE_COLUMNS[1:], "other_columns")
+
+
+def register_rows(rows: DataFrame) -> DataFrame:
+    return upload.typed_rows(rows, "donor", REGISTER).withColumnRenamed("timestamp", "entry_time")
+
+
+def campaign_rows(rows: DataFrame) -> DataFrame:
+    return upload.typed_rows(rows, "campaign", CAMPAIGN_STATS.fields)
 
 
 def ingest_donation_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written clean table of all uploaded donation registers; ages are filled over all files."""
     keys = ["upload_id", "row_no"]
     return _stored(spark, data_dir, "uploaded_donations", lambda: clean.clean_donations(
-        _register(spark, data_dir), [*keys, "other_columns"]).select(
+        register_rows(_rows(spark, data_dir)), [*keys, "other_columns"]).select(
         *keys, "ts", "donation_date", "hour", "gender", "age", "age_group", "donation_type", "blood_group", "rh",
         "phenotype", "kell", "other_columns"))
 
@@ -73,7 +80,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, **filters) -> DataFram
 
     ``filters`` narrow the cohort, as in the candidate reports.
     """
-    reports = upload.typed_rows(_rows(spark, data_dir), "campaign", CAMPAIGN_STATS.fields)
+    rows = _rows(spark, data_dir)
     return refresh_dashboard(
-        ingest_candidate_uploads(spark, data_dir), _register(spark, data_dir), ingest_donation_uploads(spark, data_dir),
-        reports, read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "boundaries"), **filters)
+        ingest_candidate_uploads(spark, data_dir), register_rows(rows), ingest_donation_uploads(spark, data_dir),
+        campaign_rows(rows), read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "boundaries"), **filters)

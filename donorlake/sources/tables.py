@@ -67,6 +67,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    hpath, fs = _hadoop_fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    hpath, fs = _hadoop_fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     """Publish a folder written under a private name; false if the target exists.
 

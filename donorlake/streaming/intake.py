@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from donorlake.plans.store import lasting_path
@@ -38,13 +39,16 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, schema: StructTy
 
 def drain(stream: DataFrame, sink: str, checkpoint: str) -> int:
     """Append everything available now to the table at ``sink``; returns how many rows were read."""
-    spark = stream.sparkSession
+    return finish(stream.sparkSession, stream.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> int:
+    """Run a stream over everything available now; returns how many rows were read."""
     before = {key: spark.conf.get(key, None) for key in STATE_STORE}
     for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
     try:
-        query = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
-            .trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
